@@ -92,3 +92,148 @@ def severity_value_counts(spark: SparkSession, base: str) -> DataFrame:
            .select(F.coalesce("sofa_severity_category", F.lit("Cannot Calculate"))
                    .alias("sofa_severity_category")))
     return value_counts(sev, "sofa_severity_category")
+
+
+# -- cohort frame preparation --------------------------------------------------
+ROW_KEY = ["person_id", "visit_occurrence_id", "death_date"]
+LABEL = "died"
+
+# Identifier, date and secondary-outcome columns removed before modelling (a writer
+# index column is listed too; names not present are ignored).
+MODEL_DROP = ["visit_occurrence_id", "death_date", "died_within_30_days_of_ecmo",
+              "visit_start_date", "visit_ecmo_start_date", "visit_ecmo_end_date", "Unnamed: 0"]
+
+
+def cohort_frame(spark: SparkSession, base: str) -> DataFrame:
+    """The wide cohort table as the frame that preparation steps read.
+
+    Written once to the shared checkpoint folder: preparation steps make several
+    passes (statistics, then a transform), and each pass then reads the stored
+    table instead of re-running the cohort build.
+    """
+    from .session import checkpoint_dir
+    checkpoint_dir(spark)
+    return cohort_wide(spark, base).checkpoint(eager=True)
+
+
+def drop_model_columns(spark: SparkSession, base: str) -> DataFrame:
+    """The cohort frame without identifier, date and secondary-outcome columns."""
+    from .prep.frame import drop_columns
+    return drop_columns(cohort_frame(spark, base), MODEL_DROP)
+
+
+def null_fraction_report(spark: SparkSession, base: str) -> DataFrame:
+    """Null share of every cohort column and whether it survives the 10 % rule."""
+    from .prep.frame import null_fraction_report as report
+    return report(cohort_frame(spark, base), 0.1)
+
+
+def drop_sparse_columns(spark: SparkSession, base: str) -> DataFrame:
+    """The cohort frame without columns whose null share exceeds 10 %."""
+    from .prep.frame import drop_sparse_columns as prune
+    return prune(cohort_frame(spark, base), 0.1)[0]
+
+
+def encode_labels_cell(spark: SparkSession, base: str) -> DataFrame:
+    """Every text cell of the cohort frame replaced by 0 (null stays null)."""
+    from .prep.frame import encode_cell
+    return encode_cell(cohort_frame(spark, base))
+
+
+def encode_labels_ordinal(spark: SparkSession, base: str) -> DataFrame:
+    """Each text column replaced by its value's rank among the sorted distinct values."""
+    from .prep.frame import encode_ordinal
+    return encode_ordinal(cohort_frame(spark, base))
+
+
+def correlation_long(spark: SparkSession, base: str) -> DataFrame:
+    """Pairwise-complete Pearson correlation of all numeric cohort columns."""
+    from .prep.frame import numeric_columns
+    from .prep.matrix import correlation_long as corr
+    f = cohort_frame(spark, base)
+    return corr(f, numeric_columns(f, exclude=KEYS))
+
+
+def require_bmi(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort rows with a body-mass-index average."""
+    from .prep.frame import require_non_null
+    return require_non_null(cohort_frame(spark, base), ["bmi_avg"])
+
+
+def obese_flag(spark: SparkSession, base: str) -> DataFrame:
+    """Obesity flag (BMI >= 30) per cohort row."""
+    from .prep.frame import obese_flag as flag
+    return flag(cohort_frame(spark, base)).select(*ROW_KEY, "obese")
+
+
+DESIGN_FACTORS = ["gender", "age_category", "sofa_severity_category"]
+DESIGN_NUMBERS = ["age_at_admission", "ecmo_duration_days", "bmi_avg", "pao2_avg", "received_crrt"]
+
+
+def design_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric design matrix: first factor one-hot, later factors less a reference level."""
+    from .prep.matrix import design_matrix as dm
+    return dm(cohort_frame(spark, base), ROW_KEY, LABEL, DESIGN_FACTORS, DESIGN_NUMBERS)
+
+
+def top_n_rows(spark: SparkSession, base: str, n: int = 200) -> DataFrame:
+    """The first n cohort rows by key, the rows a model explanation reads."""
+    from .prep.frame import top_n
+    order = [F.col(k).asc_nulls_first() for k in ROW_KEY]
+    return top_n(cohort_frame(spark, base), order, n)
+
+
+def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Seeded 70/30 split of the cohort frame, stratified by death."""
+    from .prep.split import stratified_split as split
+    f = cohort_frame(spark, base)
+    return split(f, LABEL, ROW_KEY, 0.3, seed).select(*ROW_KEY, LABEL, "part")
+
+
+def contiguous_folds(spark: SparkSession, base: str) -> DataFrame:
+    """Ten equal-width folds over the cohort frame in key order."""
+    from .prep.split import contiguous_folds as folds
+    return folds(cohort_frame(spark, base), ROW_KEY, 10).select(*ROW_KEY, "fold")
+
+
+def stratified_folds(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Five seeded folds, each with the cohort's death share."""
+    from .prep.split import stratified_folds as folds
+    return folds(cohort_frame(spark, base), LABEL, ROW_KEY, 5, seed).select(*ROW_KEY, LABEL, "fold")
+
+
+def group_folds(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Ten seeded folds keeping each person's visits together."""
+    from .prep.split import group_folds as folds
+    return folds(cohort_frame(spark, base), "person_id", 10, seed).select(*ROW_KEY, "fold")
+
+
+SCALE_FEATURES = ["bmi_avg", "pao2_avg", "platelets_avg", "age_at_admission"]
+
+
+def standard_scale(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Features centred and scaled with train-part mean and population sd."""
+    from .prep.scale import standard_scale as scale
+    from .prep.split import stratified_split as split
+    f = cohort_frame(spark, base).dropna(subset=SCALE_FEATURES)
+    parts = split(f, LABEL, ROW_KEY, 0.3, seed).select(*ROW_KEY, "part", *SCALE_FEATURES)
+    parts = parts.checkpoint(eager=True)
+    return scale(parts, SCALE_FEATURES, fit_on=F.col("part") == "train")
+
+
+def class_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Balanced class weight per death label."""
+    from .prep.frame import class_weights as weights
+    return weights(cohort_frame(spark, base), LABEL)
+
+
+def undersample(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """The smaller death class whole plus as many seeded rows of the larger."""
+    from .prep.split import undersample as under
+    return under(cohort_frame(spark, base), LABEL, ROW_KEY, seed).select(*ROW_KEY, LABEL)
+
+
+def oversample(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """All rows plus seeded copies of the smaller class up to the larger count."""
+    from .prep.split import oversample as over
+    return over(cohort_frame(spark, base), LABEL, ROW_KEY, seed).select(*ROW_KEY, "copy", LABEL)

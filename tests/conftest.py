@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import duckdb
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from icucohort.session import build_session  # noqa: E402
-from icucohort.sources.omop import TABLES  # noqa: E402
+from icucohort.session import build_session
+from icucohort.sources.omop import TABLES
 
 
 def data_dir(scale: str) -> str:
