@@ -128,31 +128,19 @@ def average_precision(preds: DataFrame, by: Sequence[str] = ("model",), label: s
 
 
 def binned_auc(preds: DataFrame, by: Sequence[str] = ("model",), label: str = "label",
-               score: str = "score", bins: int = 4096) -> DataFrame:
-    """Approximate AUC from an equal-width score histogram of ``bins`` bins per group.
-
-    One aggregation pass for the score range, one for the histogram; the histogram
-    (groups x bins rows) is small whatever the data size. Ties within a bin count
-    half, so the error is bounded by the share of positive-negative pairs that fall
-    in a common bin.
+               score: str = "score", digits: int = 4) -> DataFrame:
+    """Approximate AUC from a histogram of scores rounded to ``digits`` significant
+    digits.
+
+    Relative-precision bins keep their resolution whatever the score range (an
+    outlier or sentinel value does not collapse the other bins) and their number
+    is bounded by the precision, not by the row count. Pairs that share a bin count
+    half, so only pairs agreeing in their leading digits contribute error.
     """
     by = list(by)
+    s = F.col(score).cast("double")
+    step = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(s))) - (digits - 1))
+    binned_score = F.when(s == 0, F.lit(0.0)).otherwise(F.signum(s) * step * F.round(F.abs(s) / step))
     rows = preds.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    rng = rows.groupBy(*by).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo")) / bins
-    b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("__lo")) / width), F.lit(bins - 1))
-               ).otherwise(F.lit(0)).cast("long")
-    binned = rows.join(F.broadcast(rng) if len(by) <= 2 else rng, by, "inner").select(
-        *by, b.alias("__bin"), F.col(label).alias("__y"))
-    hist = (binned.groupBy(*by, F.col("__bin").cast("double").alias("__b"))
-            .agg(F.sum((F.col("__y") == 1).cast("long")).alias("pos"),
-                 F.sum((F.col("__y") != 1).cast("long")).alias("neg")))
-    fake = hist.select(*by, F.col("__b").alias(score), "pos", "neg")
-    cum = running_sums(fake, by, [F.col(score).desc()], ["pos", "neg"])
-    tot = hist.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    j = cum.join(tot, by, "inner")
-    agg = j.groupBy(*by).agg(
-        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2)).alias("__u"),
-        F.first("P").alias("P"), F.first("N").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__u") / (F.col("P") * F.col("N")))
-    return agg.select(*by, auc.cast("double").alias("auc"))
+    binned = rows.select(*by, binned_score.alias(score), F.col(label))
+    return roc_auc(binned, by, label, score).select(*by, "auc")

@@ -237,3 +237,106 @@ def oversample(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """All rows plus seeded copies of the smaller class up to the larger count."""
     from .prep.split import oversample as over
     return over(cohort_frame(spark, base), LABEL, ROW_KEY, seed).select(*ROW_KEY, "copy", LABEL)
+
+
+# -- input checks and cleaning ------------------------------------------------
+def omop_table_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts, distinct rows, distinct persons and null visit keys per table."""
+    from .plans.quality import table_counts
+    from .sources.omop import load_omop
+    return table_counts(load_omop(spark, base))
+
+
+def event_dedup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write a de-duplicated copy of every event table; return the measurement one.
+
+    Each copy is written as Parquet under ``out_dir`` (a new run folder under the
+    shared checkpoint folder by default) and read back from there.
+    """
+    from .plans.quality import dedup_rows
+    from .session import run_folder
+    from .sources.omop import EVENT_TABLES, load_table
+    out = out_dir or run_folder(spark, "event-dedup")
+    for name in EVENT_TABLES:
+        dedup_rows(load_table(spark, base, name)).write.mode("errorifexists").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/measurement")
+
+
+def raw_input_validation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine bad event rows with a reason; write kept and quarantined rows.
+
+    Reasons, first match wins: missing_person, null_visit, orphan_visit,
+    repeated_row (second and later copies). Kept rows go to ``<out>/kept/<table>``,
+    quarantined rows with a ``reason`` column to ``<out>/quarantine/<table>``.
+    Returns the count per (table, reason).
+    """
+    from .plans.quality import (VALIDATED_TABLES, classify_distinct, kept_rows,
+                                quarantine_summary, quarantined_rows)
+    from .session import run_folder
+    from .sources.omop import load_table
+    out = out_dir or run_folder(spark, "input-validation")
+    person = load_table(spark, base, "person")
+    visits = load_table(spark, base, "visit_occurrence")
+    classified = {}
+    for name in VALIDATED_TABLES:
+        c = classify_distinct(name, load_table(spark, base, name), person, visits)
+        c.write.mode("errorifexists").parquet(f"{out}/classified/{name}")
+        c = spark.read.parquet(f"{out}/classified/{name}")
+        kept_rows(c).write.mode("errorifexists").parquet(f"{out}/kept/{name}")
+        quarantined_rows(c).write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+        classified[name] = c
+    return quarantine_summary(classified)
+
+
+def filter_code_set(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct measurement rows whose concept is in a lab_* code set."""
+    from .operators.codesets import CodeSets
+    from .plans.quality import listed_lab_rows
+    from .sources.omop import load_table
+    codes = CodeSets.from_table(load_table(spark, base, "code_sets"))
+    return listed_lab_rows(load_table(spark, base, "measurement"), codes)
+
+
+def qualifying_measurements(spark: SparkSession, base: str) -> DataFrame:
+    """Listed, present, positive lab rows of cohort index visits, each id once."""
+    from .plans import labs
+    b = _build(spark, base)
+    rows = labs.qualifying_rows(b.tables["measurement"], b.codes)
+    keys = b.index.select(*KEYS)
+    rows = rows.join(F.broadcast(keys) if b.index_small else keys, KEYS, "left_semi")
+    return labs.dedup_measurements(rows).select(
+        "measurement_id", "person_id", "visit_occurrence_id", "measurement_concept_id",
+        "value_as_number", "measurement_date")
+
+
+def approx_lab_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartiles and 1st/99th percentiles of each lab's positive values."""
+    from .operators.codesets import CodeSets
+    from .plans.quality import lab_percentiles
+    from .sources.omop import load_table
+    cs = load_table(spark, base, "code_sets")
+    return lab_percentiles(load_table(spark, base, "measurement"), cs, CodeSets.from_table(cs))
+
+
+def cohort_extract_roundtrip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide table as a header CSV extract, read it back with the declared
+    schema, and report per row whether every value survived."""
+    from .session import run_folder
+    from .sources.extract import read_extract, write_extract
+    out = out_dir or run_folder(spark, "cohort-extract")
+    wide = cohort_frame(spark, base)
+    write_extract(wide, f"{out}/cohort_wide_csv")
+    back = read_extract(spark, f"{out}/cohort_wide_csv", wide.schema)
+    a = wide.alias("a")
+    b = back.alias("b")
+    on = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in ROW_KEY]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    same = F.lit(True)
+    for c in wide.columns:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    j = a.join(b, cond, "full_outer")
+    key = [F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in ROW_KEY]
+    matched = F.col("a.person_id").isNotNull() & F.col("b.person_id").isNotNull()
+    return j.select(*key, (matched & same).alias("rows_equal"))
