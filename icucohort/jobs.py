@@ -340,3 +340,234 @@ def cohort_extract_roundtrip(spark: SparkSession, base: str, out_dir: str | None
     key = [F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in ROW_KEY]
     matched = F.col("a.person_id").isNotNull() & F.col("b.person_id").isNotNull()
     return j.select(*key, (matched & same).alias("rows_equal"))
+
+
+# -- modelling -------------------------------------------------------------------
+# Fits run from this many driver threads; Spark ML fits are latency-bound on small
+# frames, so more threads than cores keeps the executors busy.
+MODEL_PARALLELISM = 16
+# Settings of the registered modelling jobs. The library defaults are the full
+# study settings; these jobs cap boosting rounds / network iterations and use two
+# draws per family inside nested cross-validation to keep one run to minutes.
+JOB_MAX_ROUNDS = 30
+JOB_NESTED_DRAWS = {"svm": 2, "rf": 2, "gbt": 2, "mlp": 2}
+FAMILIES = ["svm", "rf", "gbt", "mlp"]
+
+_STUDIES: dict = {}
+
+
+def internal_study(spark: SparkSession, base: str, seed: int = 42):
+    """The internal-validation study over a warehouse folder (one per session,
+    folder and seed, so jobs that share it do not refit its models)."""
+    from .modeling.workflows import InternalStudy
+    k = (id(spark), base, seed)
+    if k not in _STUDIES:
+        _STUDIES[k] = InternalStudy(cohort_frame(spark, base), seed=seed,
+                                    parallelism=MODEL_PARALLELISM, nested_draws=JOB_NESTED_DRAWS,
+                                    max_rounds=JOB_MAX_ROUNDS)
+    return _STUDIES[k]
+
+
+def lasso_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """L1 linear fit (alpha 1) of death on unscaled features; selected flags."""
+    return internal_study(spark, base).coefficients
+
+
+def _family_scores(family: str):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return internal_study(spark, base).scores(family)
+    job.__name__ = f"{family}_scores"
+    job.__doc__ = f"Held-out scores of the tuned {family} pipeline."
+    return job
+
+
+svm_scores = _family_scores("svm")
+rf_scores = _family_scores("rf")
+gbt_scores = _family_scores("gbt")
+mlp_scores = _family_scores("mlp")
+
+
+def random_search_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded random search per family scored by 5-fold ROC AUC; best refitted."""
+    return internal_study(spark, base).search_table(FAMILIES)
+
+
+def nested_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Five outer folds around the random search; AUC per fold, mean and sd."""
+    return internal_study(spark, base).nested_table(FAMILIES)
+
+
+def champion_by_nested_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Family with the best nested-CV mean AUC (ties: fixed family order)."""
+    from .evaluate.report import champion
+    nested = nested_cv(spark, base).where(F.col("outer_fold") == -1)
+    return champion(nested.select(F.col("family").alias("model"), "auc"), FAMILIES)
+
+
+def _internal_predictions(spark: SparkSession, base: str) -> DataFrame:
+    from .modeling.workflows import predictions_of
+    st = internal_study(spark, base)
+    return predictions_of({f: st.scores(f) for f in FAMILIES}).checkpoint(eager=True)
+
+
+def internal_champion(spark: SparkSession, base: str) -> str:
+    """Family with the largest held-out AUC (ties: fixed order svm, rf, gbt, mlp)."""
+    from .evaluate import curves
+    from .evaluate.report import champion
+    row = champion(curves.roc_auc(_internal_predictions(spark, base)), FAMILIES).first()
+    return row["champion"] if row else FAMILIES[0]
+
+
+def internal_validation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Whole internal validation: held-out AUC, AP and accuracy per family, nested
+    mean and sd, and the champion. Writes classification reports, ROC and PR points
+    per family and the fitted champion pipeline under ``out_dir``."""
+    from .evaluate import curves, report
+    from .modeling.workflows import family_metrics
+    from .session import run_folder
+    out = out_dir or run_folder(spark, "internal-validation")
+    preds = _internal_predictions(spark, base)
+    report.classification_report(report.confusion_matrix(preds)).write.parquet(f"{out}/classification_report")
+    curves.roc_points(preds).write.parquet(f"{out}/roc_points")
+    curves.pr_points(preds).write.parquet(f"{out}/pr_points")
+    best = internal_champion(spark, base)
+    internal_study(spark, base).search(best).model.write().overwrite().save(f"{out}/champion_model")
+    nested = nested_cv(spark, base).where(F.col("outer_fold") == -1).select(
+        F.col("family").alias("model"), F.col("auc").alias("nested_mean_auc"),
+        F.col("sd").alias("nested_sd_auc"))
+    m = family_metrics(preds).join(nested, "model", "left")
+    return m.select(F.col("model").alias("family"), "test_auc", "test_ap", "accuracy",
+                    "nested_mean_auc", "nested_sd_auc", (F.col("model") == best).alias("champion"))
+
+
+def model_persistence(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Save the champion pipeline, load it back, and compare held-out scores."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    from .session import run_folder
+    st = internal_study(spark, base)
+    model = st.search(internal_champion(spark, base)).model
+    path = f"{out_dir or run_folder(spark, 'model-persistence')}/champion"
+    model.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    p1 = model.transform(st.test).select(*ROW_KEY, vector_to_array("probability")[1].alias("saved"))
+    p2 = loaded.transform(st.test).select(*ROW_KEY, vector_to_array("probability")[1].alias("loaded"))
+    from .operators.joins import join_on_key
+    j = join_on_key(p1, p2, ROW_KEY)
+    return j.select(*ROW_KEY, "saved", "loaded", (F.col("saved") == F.col("loaded")).alias("identical"))
+
+
+def shapley_sampled(spark: SparkSession, base: str, n_rows: int = 200, n_background: int = 100,
+                    n_permutations: int = 10, seed: int = 42) -> DataFrame:
+    """Sampled Shapley values of the champion for the first held-out rows against a
+    seeded background sample of training rows."""
+    from .explain.shapley import shapley_values
+    from .prep.split import seeded_rank
+    st = internal_study(spark, base, seed)
+    model = st.search(internal_champion(spark, base)).model
+    order = [F.col(k).asc_nulls_first() for k in ROW_KEY]
+    explained = st.test.orderBy(*order).limit(n_rows)
+    background = seeded_rank(st.train, ROW_KEY, seed).where(F.col("__rank") <= n_background)
+    return shapley_values(model, explained, background, ROW_KEY, st.features, n_permutations, seed)
+
+
+def shap_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Mean absolute Shapley value per feature with its importance rank."""
+    from .explain.shapley import shap_summary as summary
+    return summary(shapley_sampled(spark, base).checkpoint(eager=True))
+
+
+def shap_dependence(spark: SparkSession, base: str) -> DataFrame:
+    """Feature value against Shapley value for the LASSO-selected features."""
+    from .explain.shapley import shap_dependence as dependence
+    from .modeling.lasso import selected_features
+    return dependence(shapley_sampled(spark, base), selected_features(lasso_coefficients(spark, base)))
+
+
+# -- the comparison study ------------------------------------------------------
+def comparison_frame(spark: SparkSession, base: str, imputed: bool = False):
+    """Model frame of the comparison jobs and its contiguous folds.
+
+    Without ``imputed``: the cohort model frame (text encoded, sparse columns and
+    incomplete rows dropped). With it: rows with BMI, forest-imputed, obesity flag,
+    and the numeric design matrix.
+    """
+    from .modeling.frame import ModelFrame, build_model_frame
+    from .modeling.workflows import contiguous_fold_table
+    wide = cohort_frame(spark, base)
+    folds = contiguous_fold_table(wide, ROW_KEY)
+    if not imputed:
+        return build_model_frame(wide), folds
+    from .prep.frame import obese_flag as flag, require_non_null
+    from .prep.impute import forest_impute as impute
+    from .prep.matrix import design_matrix as dm
+    f = require_non_null(wide, ["bmi_avg"])
+    cols = [c for c, t in f.dtypes if c not in ROW_KEY and c not in (LABEL, "died_within_30_days_of_ecmo")
+            and t in ("int", "bigint", "double", "string")]
+    f = flag(impute(f, ROW_KEY, cols, parallelism=MODEL_PARALLELISM)).checkpoint(eager=True)
+    numbers = [c for c, t in f.dtypes if c not in ROW_KEY and c != LABEL and c not in
+               ("died_within_30_days_of_ecmo", "visit_occurrence_id")
+               and t in ("int", "bigint", "double") and c not in DESIGN_FACTORS]
+    matrix = dm(f, ROW_KEY, LABEL, DESIGN_FACTORS, numbers)
+    features = [c for c in matrix.columns if c not in ROW_KEY and c != LABEL]
+    return ModelFrame(matrix.checkpoint(eager=True), features, list(ROW_KEY), LABEL), folds
+
+
+def _comparison(spark: SparkSession, base: str, imputed: bool = False):
+    from .modeling.workflows import ComparisonStudy
+    k = ("comparison", id(spark), base, imputed)
+    if k not in _STUDIES:
+        mf, folds = comparison_frame(spark, base, imputed)
+        _STUDIES[k] = ComparisonStudy(mf, folds, parallelism=MODEL_PARALLELISM)
+    return _STUDIES[k]
+
+
+def lasso_logit_cv(spark: SparkSession, base: str) -> DataFrame:
+    """L1 logistic fit with the penalty chosen by 10-fold cross-validated deviance."""
+    return _comparison(spark, base).selection[0]
+
+
+def logit_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Out-of-fold probabilities of an unpenalised logistic regression."""
+    from .modeling.crossval import COMPARISON_MODELS
+    oof = _comparison(spark, base).oof({"logit": COMPARISON_MODELS["logit"]})
+    return oof.select(*ROW_KEY, "fold", "died", "probability")
+
+
+def gbt_deep_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Out-of-fold probabilities of boosted trees in a shallow and a deep setting."""
+    from .modeling.crossval import COMPARISON_MODELS
+    models = {"shallow": COMPARISON_MODELS["gbt"], "deep": COMPARISON_MODELS["xgb"]}
+    oof = _comparison(spark, base).oof(models)
+    return oof.select(*ROW_KEY, F.col("model").alias("setting"), "fold", "died", "probability")
+
+
+def cv_oof(spark: SparkSession, base: str) -> DataFrame:
+    """Ten-fold out-of-fold predictions of the four comparison models."""
+    return _comparison(spark, base).oof()
+
+
+def forest_impute(spark: SparkSession, base: str) -> DataFrame:
+    """The cohort frame with missing cells filled by iterative forest imputation."""
+    from .prep.impute import forest_impute as impute
+    wide = cohort_frame(spark, base)
+    cols = [c for c, t in wide.dtypes if c not in ROW_KEY and c not in (LABEL, "died_within_30_days_of_ecmo")
+            and t in ("int", "bigint", "double", "string")]
+    return impute(wide, ROW_KEY, cols, parallelism=MODEL_PARALLELISM)
+
+
+def model_comparison_cv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Whole comparison: BMI filter, imputation, design matrix, L1 selection, four
+    models over ten contiguous folds; writes fold AUCs, pooled ROC points and box-plot
+    data, and returns the fold summary per model."""
+    from .evaluate import curves, report
+    from .session import run_folder
+    out = out_dir or run_folder(spark, "model-comparison")
+    oof = _comparison(spark, base, imputed=True).oof().checkpoint(eager=True)
+    preds = oof.select("model", "fold", F.col("died").alias("label"), F.col("probability").alias("score"))
+    fold_auc = curves.roc_auc_auto(preds, by=["model", "fold"]).select("model", "fold", "auc")
+    fold_auc = fold_auc.checkpoint(eager=True)
+    fold_auc.write.parquet(f"{out}/fold_auc")
+    curves.roc_points(preds).write.parquet(f"{out}/pooled_roc")
+    report.tukey_five_numbers(fold_auc).write.parquet(f"{out}/boxplot")
+    return report.fold_summary(fold_auc)

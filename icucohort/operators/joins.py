@@ -34,3 +34,17 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """
     ok = fits_broadcast(small, max_rows) if small_ok is None else small_ok
     return big.join(F.broadcast(small) if ok else small, on, how)
+
+
+def join_on_key(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null equals null (``<=>``), keeping ``left``'s key
+    columns. Row keys that contain a nullable part (such as a death date) need this;
+    Spark still plans it as a hash or sort-merge equi-join."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"__rk_{k}") for k in keys],
+                           *[F.col(c) for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"__rk_{k}" for k in keys])
