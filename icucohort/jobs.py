@@ -547,13 +547,18 @@ def cv_oof(spark: SparkSession, base: str) -> DataFrame:
     return _comparison(spark, base).oof()
 
 
+# Columns the forest-imputation job reports (all numeric and text columns are imputed).
+IMPUTE_REPORT = ["bmi_avg", "pao2_avg", "gender"]
+
+
 def forest_impute(spark: SparkSession, base: str) -> DataFrame:
-    """The cohort frame with missing cells filled by iterative forest imputation."""
+    """The cohort frame with missing cells filled by iterative forest imputation;
+    reports the key and ``IMPUTE_REPORT`` columns."""
     from .prep.impute import forest_impute as impute
     wide = cohort_frame(spark, base)
     cols = [c for c, t in wide.dtypes if c not in ROW_KEY and c not in (LABEL, "died_within_30_days_of_ecmo")
             and t in ("int", "bigint", "double", "string")]
-    return impute(wide, ROW_KEY, cols, parallelism=MODEL_PARALLELISM)
+    return impute(wide, ROW_KEY, cols, parallelism=MODEL_PARALLELISM).select(*ROW_KEY, *IMPUTE_REPORT)
 
 
 def model_comparison_cv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
