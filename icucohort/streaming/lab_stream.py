@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.codesets import CodeSets
+from ..operators.joins import join_small
 from ..plans import labs
 from ..sources.omop import SCHEMAS
 
@@ -36,7 +37,7 @@ def lab_average_stream(spark: SparkSession, landing: str, index_keys: DataFrame,
               .option("latestFirst", False).option("recursiveFileLookup", True).parquet(landing))
     rows = labs.qualifying_rows(stream, codes).select(
         "measurement_id", *KEYS, "measurement_concept_id", "value_as_number")
-    rows = rows.join(F.broadcast(index_keys.select(*KEYS)), KEYS, "left_semi")
+    rows = join_small(rows, index_keys.select(*KEYS), KEYS, "left_semi")
     return labs.raw_averages(rows.dropDuplicates(["measurement_id"]), codes)
 
 
