@@ -5,11 +5,12 @@ of the union. Texts with equal sets form a class, and only its smallest id goes
 class gets many minima of universal hashes; classes that agree on all minima of a band
 share a bucket. Instead of comparing all pairs of a bucket,
 
-1. each member is compared with the bucket's smallest id, and confirmed links are joined
-   into components;
-2. only members that still lie in different components are compared with each other.
+1. each member is compared with one small id that it shares a bucket with, and confirmed
+   links are joined into components;
+2. members are compared once with each other component whose smallest id shares a bucket;
+3. only members that still lie in different components are compared with each other.
 
-A pair is confirmed on its full shingle sets, after one bit of each minimum has shown
+A pair is confirmed on its full shingle sets, after four bits of each minimum have shown
 that it can be similar enough. Large groups of copies so cost one comparison a member,
 and no link that joins two components is lost.
 """
@@ -29,14 +30,18 @@ from .storage import stored
 
 #: With these, a pair at a similarity of 0.75 shares no band once in 50,000 times.
 BANDS, ROWS = 40, 5
-#: One bit of each minimum, as 64-bit numbers.
-BIT_WORDS = 3
+#: Four bits of 16 minima each, as 64-bit numbers.
+BIT_WORDS = 24
+#: Size of the filter that keeps unique texts out of the comparison, in 64-bit numbers. It is
+#: broadcast; when it fills up, more texts than needed go on, and results stay the same.
+FILTER_WORDS = 2**18
 #: Standard errors that the estimate from these bits may lie below the threshold.
-SLACK = 5
+SLACK = 4
 
 _random = np.random.default_rng(7)
-_FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_HASHES = max(BANDS * ROWS, 16 * BIT_WORDS)
+_FACTORS = _random.integers(0, 2**31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_TERMS = _random.integers(0, 2**32, _HASHES, dtype=np.uint32)
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -54,9 +59,10 @@ def _sketch(shingles: np.ndarray) -> tuple[bytes, list[int], list[int]]:
         return key.tobytes(), [], [0] * BIT_WORDS
     low = mixed(minima(shingles).astype(np.uint64) + np.uint64(1))
     bands = np.arange(BANDS, dtype=np.uint64)
-    for column in low.reshape(BANDS, ROWS).T:
+    for column in low[:BANDS * ROWS].reshape(BANDS, ROWS).T:
         bands = mixed(bands * np.uint64(31) + column)
-    bits = np.packbits((low[:64 * BIT_WORDS] & np.uint64(1)).astype(np.uint8)).view(np.int64)
+    fours = (low[:16 * BIT_WORDS] & np.uint64(15)).astype(np.uint8)
+    bits = (fours[::2] | fours[1::2] << 4).view(np.int64)
     return key.tobytes(), bands.view(np.int64).tolist(), bits.tolist()
 
 
@@ -79,11 +85,13 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 def _alike(a: str, b: str, threshold: float) -> str:
     """SQL condition: the signature bits of ``a`` and ``b`` allow this similarity.
 
-    Bits of unequal minima agree half of the time, so (1 + similarity) / 2 of all do.
+    Four bits of unequal minima still agree once in 16 times.
     """
-    n, share = 64 * BIT_WORDS, (1 + threshold) / 2
-    most = n * (1 - share) + SLACK * (n * share * (1 - share)) ** 0.5
-    differ = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(BIT_WORDS))
+    n, share = 16 * BIT_WORDS, (1 - threshold) * 15 / 16
+    most = n * share + SLACK * (n * share * (1 - share)) ** 0.5
+    differ = " + ".join(
+        f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3)) & {0x1111111111111111})"
+        for x in (f"({a}[{i}] ^ {b}[{i}])" for i in range(BIT_WORDS)))
     return f"{differ} <= {most}"
 
 
@@ -108,6 +116,28 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
             .mapInArrow(passing, "a long, b long"))
 
 
+def _likely_in(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``some``, and a few others, without a shuffle of texts."""
+    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {FILTER_WORDS})")
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
+    known = some.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("ids"))
+    near = docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(known), "word")
+    return near.where(F.col("ids").bitwiseAND(F.col("bit")) != 0).select(docs.columns)
+
+
+def _placed(rows: DataFrame, end: str, component: DataFrame) -> DataFrame:
+    """Add the component of the id in column ``end``; an id without links is its own."""
+    name = f"component_{end}"
+    named = component.select(F.col("node").alias(end), F.col("component").alias(name))
+    return rows.join(named, end, "left").withColumn(name, F.coalesce(name, end))
+
+
+def _extended(component: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    return connected_components(links.unionByName(
+        component.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
     """Group documents whose shingle sets overlap by ``threshold`` of their union or more.
 
@@ -128,17 +158,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) ->
     members = stored(members.join(buckets, "band"), "buckets")
     bits = drawn.select("doc_id", "bits").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     bits = stored(bits, "signatures")
-    texts = stored(docs.join(bits.select("doc_id"), "doc_id", "left_semi"), "texts")
-
-    of = lambda end: bits.select(F.col("doc_id").alias(end), F.col("bits").alias(f"bits_{end}"))
-    first = members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    first = first.join(of("a"), "a").join(of("b"), "b").where(_alike("bits_a", "bits_b", threshold))
-    first = stored(first.select("a", "b"), "pairs")
-    links = stored(confirmed(first, texts, words, threshold), "links")
-    component = connected_components(links)
-
-    placed = (members.select("band", "doc_id").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
+    texts = stored(_likely_in(docs, bits), "texts")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Confirmed links among pairs ``a``, ``b``."""
+        of = lambda end: bits.select(F.col("doc_id").alias(end), F.col("bits").alias(f"bits_{end}"))
+        alike = pairs.join(of("a"), "a").join(of("b"), "b").where(_alike("bits_a", "bits_b", threshold))
+        return stored(confirmed(alike.select("a", "b"), texts, words, threshold), "links")
+
+    led = members.where("a <> doc_id").select("a", F.col("doc_id").alias("b"))
+    first = stored(led.groupBy("b").agg(F.min("a").alias("a")), "pairs")
+    component = connected_components(linked(first))
+    apart = (_placed(_placed(led.distinct(), "a", component), "b", component).where("component_a <> component_b")
+             .join(first, ["a", "b"], "left_anti").groupBy("b", "component_a").agg(F.min("a").alias("a")))
+    component = _extended(component, linked(apart))
+
+    placed = _placed(members.select("band", "doc_id"), "doc_id", component).withColumnRenamed("component_doc_id", "component")
     mixed_buckets = (placed.groupBy("band", "component").count().groupBy("band")
                      .agg(F.count("*").alias("parts"), F.max_by("component", F.struct("count", "component")).alias("most"))
                      .where("parts > 1").drop("parts"))
@@ -148,9 +183,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) ->
             .where(_alike("x.bits", "y.bits", threshold))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct().join(first, ["a", "b"], "left_anti"))
-    more = stored(confirmed(rest, texts, words, threshold), "links")
-    component = connected_components(more.unionByName(
-        component.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    component = _extended(component, stored(confirmed(rest, texts, words, threshold), "links"))
 
     classes = (classes.join(component.withColumnRenamed("node", "a"), "a", "left")
                .select("set_key", F.coalesce("component", "a").alias("component_id")))
