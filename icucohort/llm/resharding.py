@@ -22,6 +22,8 @@ from ..session import run_folder
 BLOCKS, FILE_GROUPS = 4096, 16
 #: A block heavier than this share of a shard (many copies of one text) is split by id.
 HEAVY = 0.5
+#: Share of a shard that may be missing from a transfer.
+EVEN = 0.001
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -64,7 +66,8 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]])
 def moves(blocks: list[tuple[str, int, int]], shards: int) -> dict[str, int]:
     """New shard of each block that has to move, for ``shards`` shards of near equal size.
 
-    ``blocks`` lists name, old shard and bytes.
+    ``blocks`` lists name, old shard and bytes. Earlier blocks of a shard are sent first, so
+    neighbours in the list leave together; a remainder below ``EVEN`` of a shard stays.
     """
     old = sorted({s for _, s, _ in blocks} | set(range(shards)))
     held = {s: sum(b for _, at, b in blocks if at == s) for s in old}
@@ -73,11 +76,11 @@ def moves(blocks: list[tuple[str, int, int]], shards: int) -> dict[str, int]:
     flow = cheapest_flow([held[s] for s in old], capacity, [[int(s != t) for t in range(shards)] for s in old])
     found = {}
     for i, s in enumerate(old):
-        own = sorted((b for b in blocks if b[1] == s), key=lambda b: (-b[2], b[0]))
+        own = [b for b in blocks if b[1] == s]
         due = {t: flow[i][t] for t in range(shards) if t != s and flow[i][t]}
         for name, _, size in own:
             to = max(due, key=lambda t: (due[t], -t), default=None)
-            if to is not None and (due[to] >= size or s >= shards):
+            if to is not None and (s >= shards or due[to] >= max(size, EVEN * capacity[0])):
                 due[to] -= size
                 found[name] = to
     return found
@@ -133,6 +136,7 @@ def reshard(spark: SparkSession, folder: str, shards: int) -> Layout:
     """
     at = spark.read.parquet(folder)
     blocks = at.groupBy("files", "block", "shard").agg(F.sum("size").alias("bytes")).collect()
+    blocks.sort(key=lambda r: (r["files"], -r["bytes"], r["block"]))
     moved = moves([(r["block"], r["shard"], r["bytes"]) for r in blocks], shards)
     groups = sorted({r["files"] for r in blocks if r["block"] in moved})
     target = run_folder(spark, "shards")
