@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +19,25 @@ VALIDATED_TABLES = ["visit_occurrence", "measurement", "drug_exposure",
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows, distinct persons and null visit keys per table.
 
-    Each table is read by two aggregates keyed by its name (one of them over the
-    de-duplicated rows); the one-row results are stacked.
+    Each table is read by two aggregates (one of them over the de-duplicated rows), whose
+    single rows are stacked and merged by name. An empty table has a row of zeros.
     """
-    out = None
+    parts = []
     for name, df in tables.items():
-        key = F.lit(name).alias("table_name")
-        distinct_rows = (df.distinct().groupBy(key)
-                         .agg(F.count(F.lit(1)).cast("long").alias("distinct_rows")))
-        stats = df.groupBy(key).agg(
-            F.count(F.lit(1)).cast("long").alias("row_count"),
-            (F.countDistinct("person_id") if "person_id" in df.columns
-             else F.lit(None)).cast("long").alias("distinct_persons"),
-            (F.sum(F.col("visit_occurrence_id").isNull().cast("long"))
-             if "visit_occurrence_id" in df.columns and name != "person"
-             else F.lit(None)).cast("long").alias("null_visit_rows"))
-        row = stats.join(distinct_rows, "table_name", "inner").select(
-            "table_name", "row_count", "distinct_rows", "distinct_persons", "null_visit_rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+        has_person = "person_id" in df.columns
+        has_visit = "visit_occurrence_id" in df.columns and name != "person"
+        no = F.lit(None).cast("long")
+        parts.append(df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            (F.countDistinct("person_id") if has_person else F.max(no)).alias("distinct_persons"),
+            (F.count_if(F.col("visit_occurrence_id").isNull()) if has_visit else F.max(no)).alias("null_visit_rows"))
+            .select(F.lit(name).alias("table_name"), "row_count", no.alias("distinct_rows"),
+                    "distinct_persons", "null_visit_rows"))
+        parts.append(df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+                     .select(F.lit(name).alias("table_name"), no.alias("row_count"), "distinct_rows",
+                             no.alias("distinct_persons"), no.alias("null_visit_rows")))
+    stacked = functools.reduce(DataFrame.unionByName, parts)
+    return stacked.groupBy("table_name").agg(*[F.max(c).alias(c) for c in stacked.columns[1:]])
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

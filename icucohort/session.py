@@ -36,8 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set, as in a local test session, a fresh local folder is made and
-    registered so that ``DataFrame.checkpoint()`` works.
+    neither is set in a local session, a fresh local folder is made and registered so
+    that ``DataFrame.checkpoint()`` works; a cluster session has to name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="icucohort-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -18,6 +18,7 @@ def write_extract(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     """
     (df.write.mode(mode).option("header", True).option("nullValue", NA)
      .option("emptyValue", "").option("dateFormat", DATE_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
 
 
@@ -34,5 +35,6 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         full = T.StructType([T.StructField("__index", T.StringType(), True), *schema.fields])
     df = (spark.read.schema(full).option("header", True).option("mode", "FAILFAST")
           .option("nullValue", NA).option("dateFormat", DATE_FORMAT).option("enforceSchema", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.drop("__index") if has_index else df
