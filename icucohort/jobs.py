@@ -346,26 +346,26 @@ def cohort_extract_roundtrip(spark: SparkSession, base: str, out_dir: str | None
 # Fits run from this many driver threads; Spark ML fits are latency-bound on small
 # frames, so more threads than cores keeps the executors busy.
 MODEL_PARALLELISM = 16
-# Settings of the registered modelling jobs. The library defaults are the full
-# study settings; these jobs cap boosting rounds / network iterations and use two
-# draws per family inside nested cross-validation to keep one run to minutes.
-JOB_MAX_ROUNDS = 30
-JOB_NESTED_DRAWS = {"svm": 2, "rf": 2, "gbt": 2, "mlp": 2}
 FAMILIES = ["svm", "rf", "gbt", "mlp"]
 
 _STUDIES: dict = {}
 
 
+def _content(frame: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes, which change when the rows do."""
+    return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)"))).first())
+
+
 def internal_study(spark: SparkSession, base: str, seed: int = 42):
-    """The internal-validation study over a warehouse folder (one per session,
-    folder and seed, so jobs that share it do not refit its models)."""
+    """The internal-validation study over a warehouse folder. Jobs share its fitted models
+    as long as the application runs and the folder's cohort has the same rows."""
     from .modeling.workflows import InternalStudy
-    k = (id(spark), base, seed)
-    if k not in _STUDIES:
-        _STUDIES[k] = InternalStudy(cohort_frame(spark, base), seed=seed,
-                                    parallelism=MODEL_PARALLELISM, nested_draws=JOB_NESTED_DRAWS,
-                                    max_rounds=JOB_MAX_ROUNDS)
-    return _STUDIES[k]
+    wide = cohort_frame(spark, base)
+    k = (spark.sparkContext.applicationId, base, seed)
+    content = _content(wide)
+    if k not in _STUDIES or _STUDIES[k][0] != content:
+        _STUDIES[k] = content, InternalStudy(wide, seed=seed, parallelism=MODEL_PARALLELISM)
+    return _STUDIES[k][1]
 
 
 def lasso_coefficients(spark: SparkSession, base: str) -> DataFrame:
@@ -515,11 +515,8 @@ def comparison_frame(spark: SparkSession, base: str, imputed: bool = False):
 
 def _comparison(spark: SparkSession, base: str, imputed: bool = False):
     from .modeling.workflows import ComparisonStudy
-    k = ("comparison", id(spark), base, imputed)
-    if k not in _STUDIES:
-        mf, folds = comparison_frame(spark, base, imputed)
-        _STUDIES[k] = ComparisonStudy(mf, folds, parallelism=MODEL_PARALLELISM)
-    return _STUDIES[k]
+    mf, folds = comparison_frame(spark, base, imputed)
+    return ComparisonStudy(mf, folds, parallelism=MODEL_PARALLELISM)
 
 
 def lasso_logit_cv(spark: SparkSession, base: str) -> DataFrame:
