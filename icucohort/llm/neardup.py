@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) ->
     buckets = (members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     members = stored(members.join(buckets, "band"), "buckets")
-    bits = drawn.select("doc_id", "bits").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    bits = drawn.select("doc_id", "bands", "bits").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     bits = stored(bits, "signatures")
     texts = stored(_likely_in(docs, bits), "texts")
 
@@ -181,8 +181,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) ->
     rest = (placed.where("component <> most").alias("x").join(placed.alias("y"), "band")
             .where("x.component <> y.component and (y.component = y.most or x.doc_id < y.doc_id)")
             .where(_alike("x.bits", "y.bits", threshold))
+            .where("array_intersect(x.bands, y.bands)[0] = band")  # one row a pair, however many buckets it shares
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-            .distinct().join(first, ["a", "b"], "left_anti"))
+            .join(first, ["a", "b"], "left_anti"))
     component = _extended(component, stored(confirmed(rest, texts, words, threshold), "links"))
 
     classes = (classes.join(component.withColumnRenamed("node", "a"), "a", "left")
