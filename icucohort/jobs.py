@@ -508,7 +508,8 @@ def comparison_frame(spark: SparkSession, base: str, imputed: bool = False):
     numbers = [c for c, t in f.dtypes if c not in ROW_KEY and c != LABEL and c not in
                ("died_within_30_days_of_ecmo", "visit_occurrence_id")
                and t in ("int", "bigint", "double") and c not in DESIGN_FACTORS]
-    matrix = dm(f, ROW_KEY, LABEL, DESIGN_FACTORS, numbers)
+    codes = [c for c in numbers if c.endswith("_concept_id")]
+    matrix = dm(f, ROW_KEY, LABEL, [*DESIGN_FACTORS, *codes], [c for c in numbers if c not in codes])
     features = [c for c in matrix.columns if c not in ROW_KEY and c != LABEL]
     return ModelFrame(matrix.checkpoint(eager=True), features, list(ROW_KEY), LABEL), folds
 

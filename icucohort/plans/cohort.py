@@ -78,13 +78,16 @@ def visit_demographics(index: DataFrame, person: DataFrame, visits: DataFrame,
     """Demographics of each index visit that has a person row and a visit row.
 
     ``age_at_admission`` counts calendar-year boundaries from 1 January of the birth
-    year to the visit start, i.e. ``year(start) - year_of_birth``.
+    year to the visit start, i.e. ``year(start) - year_of_birth``. While the index is small
+    it filters the visit table where that is read, so only matching visits are shuffled.
     """
     idx = F.broadcast(index) if broadcast_index else index
     p = person.select("person_id", F.col("src_name").alias("patient_site"),
                       "gender_concept_id", "race_concept_id", "ethnicity_concept_id",
                       "year_of_birth")
     v = visits.select(*KEYS, "visit_start_date")
+    if broadcast_index:
+        v = v.join(F.broadcast(index.select(*KEYS)), KEYS, "left_semi")
     joined = idx.join(p, "person_id", "inner").join(v, KEYS, "inner")
     return joined.select(
         *KEYS, "patient_site", "gender_concept_id", "race_concept_id",

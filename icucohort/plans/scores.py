@@ -38,11 +38,15 @@ def cardiovascular(mean_pressure, vasopressor):
 def organ_scores(labs: DataFrame, drug_flags: DataFrame, carry=()) -> DataFrame:
     """One row per lab-averages row; vasopressor flag null when no listed drug.
 
-    ``carry`` names lab columns to keep beside the scores (the wide table takes
-    labs and scores from this one frame).
+    ``carry`` names lab columns to keep beside the scores.
     """
     vaso = drug_flags.select(*KEYS, "received_any_vasopressor")
-    j = labs.join(vaso, KEYS, "left")
+    return with_scores(labs.join(vaso, KEYS, "left"), [*KEYS, *carry])
+
+
+def with_scores(facts: DataFrame, carry) -> DataFrame:
+    """The columns ``carry`` of ``facts`` and the scores of each row's lab averages and
+    ``received_any_vasopressor``."""
     s, d = F.col("systolic_bp_avg"), F.col("diastolic_bp_avg")
     p, f = F.col("pao2_avg"), F.col("fio2_avg")
     mean_pressure = (2 * d + s) / 3
@@ -54,13 +58,13 @@ def organ_scores(labs: DataFrame, drug_flags: DataFrame, carry=()) -> DataFrame:
         "sofa_liver_score": B.band(F.col("bilirubin_avg"), B.LIVER_RULES, B.LIVER_ELSE, cast="int"),
         "sofa_cardiovascular_score": cardiovascular(mean_pressure, F.col("received_any_vasopressor")),
     }
-    scored = j.select(*KEYS, *carry, round_half_up(mean_pressure, 1).alias("map_avg"),
+    scored = facts.select(*carry, round_half_up(mean_pressure, 1).alias("map_avg"),
                       round_half_up(ratio, 1).alias("pao2_fio2_ratio"),
                       *[c.alias(n) for n, c in parts.items()])
     total = sum((F.coalesce(F.col(n), F.lit(0)) for n in PARTS), F.lit(0)).cast("int")
     available = sum((F.col(n).isNotNull().cast("int") for n in PARTS), F.lit(0)).cast("int")
     return scored.select(
-        *KEYS, *carry, "map_avg", "pao2_fio2_ratio", "sofa_respiratory_score",
+        *carry, "map_avg", "pao2_fio2_ratio", "sofa_respiratory_score",
         "sofa_coagulation_score", "sofa_liver_score",
         F.lit(None).cast("int").alias("sofa_neurological_score"),
         "sofa_cardiovascular_score", total.alias("sofa_total_score"),

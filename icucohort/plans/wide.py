@@ -140,14 +140,16 @@ class CohortBuild:
         """63-column wide table keyed by (person_id, visit_occurrence_id, death_date).
 
         All sides share the (person, visit) key, so one hash partitioning serves the
-        chain of left joins; small sides are broadcast by adaptive execution.
+        chain of left joins; small sides are broadcast by adaptive execution. Scores are
+        taken from the joined row, so each event table is aggregated once.
         """
         demo = self.demographics.select("*", *label_columns())
-        scored = self.scores(carry=[c for c in labs.LAB_COLUMNS])
-        crrt = self.crrt()
-        j = (demo.join(scored, KEYS, "left")
-             .join(self.drug_flags, KEYS, "left")
-             .join(crrt, KEYS, "left"))
+        facts = (demo.join(self.labs.withColumn("has_labs", F.lit(True)), KEYS, "left")
+                 .join(self.drug_flags, KEYS, "left")
+                 .join(self.crrt(), KEYS, "left"))
+        # Visits without any listed lab have no scores.
+        j = scores.with_scores(facts, facts.columns).withColumns(
+            {c: F.when(F.col("has_labs"), F.col(c)) for c in scores.SCORE_COLUMNS})
         j = j.withColumn("sofa_severity_category",
                          F.coalesce("sofa_severity_category", F.lit(B.SEVERITY_MISSING)))
         j = j.withColumn("received_crrt", F.coalesce("received_crrt", F.lit(0)).cast("int"))

@@ -39,3 +39,8 @@ def test_earliest_death_one_row_per_visit(spark, sf001):
     df = jobs.cohort_wide_earliest_death(spark, sf001)
     assert df.count() == df.select("person_id", "visit_occurrence_id").distinct().count()
     assert df.count() == jobs.visit_demographics(spark, sf001).count()
+
+
+def test_wide_aggregates_each_event_table_once(spark, sf0001):
+    plan = jobs.cohort_wide(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS received_any_vasopressor#") == 1
