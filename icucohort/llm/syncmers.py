@@ -2,8 +2,9 @@
 
 Each run of ``K`` words is a k-mer. It is chosen if the smallest hash among its words is that
 of its first or last word. The choice depends on the run alone, so a passage gives the same
-anchors in every text that holds it, wherever it stands. The fingerprint keeps the ``SIZE``
-smallest anchor hashes. Everything is a DataFrame expression.
+anchors in every text that holds it, wherever it stands. The fingerprint has every anchor of
+the text with its position, so shared passages can be lined up however long the texts are.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 K = 3
-SIZE = 128
 
 
 def _word_hashes(text: Column) -> Column:
@@ -21,22 +21,25 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _anchors(words: Column) -> Column:
-    """Hashes of the chosen k-mers, smallest first; a text of fewer words is one k-mer."""
+    """Hashes and positions of the chosen k-mers; a text in which none is chosen is one k-mer."""
+    def anchor(run: Column, at: Column) -> Column:
+        return F.struct(run.alias("hash"), at.cast("int").alias("at"))
+
     def chosen(first: Column, i: Column) -> Column:
         run = [first, *(F.get(words, i + j) for j in range(1, K))]
         edge = F.least(run[0], run[-1]) <= F.least(*run[1:-1], F.lit(2**63 - 1))
-        return F.when(run[-1].isNotNull() & edge, F.xxhash64(*run))
+        return F.when(run[-1].isNotNull() & edge, anchor(F.xxhash64(*run), i))
 
     every = F.array_compact(F.transform(words, chosen))
-    some = F.when(F.size(every) > 0, every).otherwise(F.array(F.xxhash64(words)))
-    return F.slice(F.array_sort(F.array_distinct(some)), 1, SIZE)
+    return F.when(F.size(every) > 0, every).otherwise(F.array(anchor(F.xxhash64(words), F.lit(0))))
 
 
 def fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: ``texts`` maps text to new column.
 
-    A fingerprint is a sorted array of hashes. Null and empty texts share one; equal texts
-    have equal ones; a column of the new name is replaced.
+    A fingerprint is an array of anchors in text order: ``hash``, and ``at``, the number of its
+    first word from 0. Null and empty texts share one; equal texts have equal ones; a column of
+    the new name is replaced.
     """
     hashed = docs.withColumns({f"__words_{new}": _word_hashes(F.col(old)) for old, new in texts.items()})
     return (hashed.withColumns({new: _anchors(F.col(f"__words_{new}")) for new in texts.values()})
@@ -44,16 +47,12 @@ def fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of two texts' anchors that they have in common, 0 to 1, from fingerprints.
-
-    The smallest hashes of the union are a fair sample of it, so the part of them found in
-    both estimates the overlap J; 2J / (1 + J) relates it to the mean size of the texts.
-    """
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SIZE)
-    both = F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
-    return 2 * both / (1 + both)
+    """Share of two texts' different anchors that they have in common, 0 to 1, from fingerprints."""
+    a, b = (F.array_distinct(x.getField("hash")) for x in (a, b))
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal text, 16 digits a hash."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """A fingerprint as hexadecimal text: for each anchor 16 digits of hash and 8 of position."""
+    digits = lambda x, n: F.lpad(F.hex(x), n, "0")
+    return F.array_join(F.transform(fingerprint, lambda x: F.concat(digits(x["hash"], 16), digits(x["at"], 8))), "")
