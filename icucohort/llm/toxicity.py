@@ -3,8 +3,9 @@
 Terms are learned from labelled texts: whole words, and stems shared by many word forms,
 that occur in toxic texts and hardly in others. They form a trie. A Levenshtein automaton
 runs over the trie together with each word of a text, so a long term is also found with one
-letter added, dropped or changed. States are built when first met and kept, which makes
-matching one table step a letter. A term that stands in quotation marks or beside a
+letter added, dropped or changed. A near word that clean texts use is no misspelling, such as
+"crown" beside "clown". States are built when first met and kept, which makes matching one
+table step a letter. A term that stands in quotation marks or beside a
 reporting word within a few words counts for less than one used as abuse.
 """
 
@@ -32,24 +33,33 @@ FUZZY_LENGTH, STEM_LENGTHS = 5, (4, 5, 6)
 WINDOW, QUOTED_WEIGHT = 4, 0.25
 REPORTING = frozenset("said says wrote called calls quote quoted quotes word term phrase slur".split())
 _WORD = re.compile(r"\w+")
+#: State of a word that has begun with a misspelled stem.
+_BEGUN = (-1, 1)
 _QUOTES = "\"'“”„‘’«»"
 NONE, EXACT, FUZZY = 0, 1, 2
 
 
 @dataclass
 class Automaton:
-    """Words and stems as a trie, run with at most one edit after the first letter."""
+    """Words and stems as a trie, run with at most one edit.
+
+    A wrong first letter often makes another word ("monkey" for "donkey"), so it is allowed
+    only on request. An edit of a stem lies before its last letter, or it would be a shorter stem.
+    Terms in ``firm`` are only found as they are.
+    """
 
     words: list[str]
     stems: list[str]
+    any_letter: bool = False
+    firm: frozenset[str] = frozenset()
     children: list[dict[str, int]] = field(default_factory=lambda: [{}])
     ends: dict[int, int] = field(default_factory=dict)
-    stem_ends: set[int] = field(default_factory=set)
+    stem_ends: dict[int, int] = field(default_factory=dict)
 
     def __post_init__(self):
         for term in self.words:
-            self.ends[self._insert(term)] = len(term)
-        self.stem_ends = {self._insert(stem) for stem in self.stems}
+            self.ends[self._insert(term)] = 0 if term in self.firm else len(term)
+        self.stem_ends = {self._insert(stem): 0 if stem in self.firm else len(stem) for stem in self.stems}
         self.states = {frozenset(): 0, frozenset([(0, 0)]): 1}
         self.members = [frozenset(), frozenset([(0, 0)])]
         self.steps: list[dict[str, int]] = [{}, {}]
@@ -67,17 +77,21 @@ class Automaton:
     def _step(self, state: int, letter: str) -> int:
         after: set[tuple[int, int]] = set()
         for node, edits in self.members[state]:
-            if node in self.stem_ends and not edits:
-                after.add((node, 0))
+            if (node, edits) == _BEGUN or node in self.stem_ends and not edits:
+                after.add((node, edits))
                 continue
             if (child := self.children[node].get(letter)) is not None:
                 after.add((child, edits))
-            if node and not edits:
+                if edits and self.stem_ends.get(child, 0) >= FUZZY_LENGTH:
+                    after.add(_BEGUN)
+            if (node or self.any_letter) and not edits:
                 after.add((node, 1))  # a letter too many
                 for skipped in self.children[node].values():
                     after.add((skipped, 1))  # another letter
                     if (child := self.children[skipped].get(letter)) is not None:
                         after.add((child, 1))  # a letter missing
+                        if self.stem_ends.get(child, 0) >= FUZZY_LENGTH:
+                            after.add(_BEGUN)
         key = frozenset(after)
         if key not in self.states:
             self.states[key] = len(self.members)
@@ -90,6 +104,8 @@ class Automaton:
     def _result(self, members: frozenset[tuple[int, int]]) -> int:
         if any(not edits and (node in self.ends or node in self.stem_ends) for node, edits in members):
             return EXACT
+        if _BEGUN in members:
+            return FUZZY
         near = {node for node, _ in members} | {
             child for node, edits in members if node and not edits for child in self.children[node].values()}
         return FUZZY if any(self.ends.get(node, 0) >= FUZZY_LENGTH for node in near) else NONE
@@ -107,14 +123,20 @@ class Automaton:
 
 @dataclass
 class Lexicon:
-    """Learned terms, and the weights that turn what a text holds of them into a score."""
+    """Learned terms, and the weights that turn what a text holds of them into a score.
+
+    ``usual`` are words of clean texts that look like misspelled terms, ``firm`` are terms whose
+    misspellings cannot be told from such words.
+    """
 
     words: list[str]
     stems: list[str]
     weights: tuple[float, float, float] = (-4.0, 4.0, 1.0)
+    usual: frozenset[str] = frozenset()
+    firm: frozenset[str] = frozenset()
 
     def __post_init__(self):
-        self.automaton = Automaton(self.words, self.stems)
+        self.automaton = Automaton(self.words, self.stems, any_letter=True, firm=self.firm)
         self.known: dict[str, int] = {}
 
     def evidence(self, text: str | None) -> tuple[float, float]:
@@ -125,7 +147,7 @@ class Lexicon:
             if (kind := self.known.get(word)) is None:
                 if len(self.known) >= 500_000:
                     self.known.clear()
-                kind = self.known[word] = self.automaton.match(word)
+                kind = self.known[word] = NONE if word in self.usual else self.automaton.match(word)
             if kind:
                 hits[word] = kind
         if not hits:
@@ -180,13 +202,38 @@ def _terms(sample: DataFrame) -> tuple[list[str], list[str]]:
         if r["toxic"] > 1.25 * max(forms, default=0):
             stems[r["term"]] = r["toxic"]
     shortest = [s for s in stems if not any(s != t and s.startswith(t) for t in stems)]
-    return [w for w in whole if not w.startswith(tuple(shortest))], shortest
+    return list(whole), shortest
+
+
+def _near_words(sample: DataFrame, lexicon: Lexicon) -> dict[str, int]:
+    """Words within one edit of a term that are mostly in clean texts, and in how many."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(w, toxic.as_py()) for toxic, text in zip(*batch.columns)
+                     for w in set(_WORD.findall(text.as_py().lower())) if lexicon.automaton.match(w) == FUZZY]
+            words, toxic = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "toxic": pa.array(toxic, pa.int32())})
+
+    counted = (sample.mapInArrow(near, "word string, toxic int").groupBy("word")
+               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    return {r["word"]: r["clean"] for r in counted.where("clean > toxic").collect()}
+
+
+def _firm(lexicon: Lexicon, near: dict[str, int]) -> frozenset[str]:
+    """Terms near several words that a single clean text holds: new texts will bring more of them."""
+    rare = [w for w, texts in near.items() if texts == 1]
+    alone = [(t, Automaton([t], [], True)) for t in lexicon.words] + [(t, Automaton([], [t], True)) for t in lexicon.stems]
+    return frozenset(t for t, found in alone if sum(found.match(w) != NONE for w in rare) > 1)
 
 
 def _fitted(rows: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression with a slight pull to zero, by Newton steps."""
+    """Logistic regression by Newton steps.
+
+    There is a slight pull to zero, and one of the weight of misspelled terms to that of exact
+    ones: where the texts hold no misspellings, these count alike.
+    """
     x = np.column_stack([np.ones(len(rows)), np.log1p(rows)])
-    w, pull = np.zeros(3), np.diag([1e-3, 0.05, 0.05])
+    w, pull = np.zeros(3), np.array([[1e-3, 0, 0], [0, 0.1, -0.05], [0, -0.05, 0.05]])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (toxic - p) - pull @ w)
@@ -208,6 +255,10 @@ def learn(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) ->
     sample = (docs.select("doc_id", "text").where("text is not null")
               .join(F.broadcast(chosen), "doc_id").select("toxic", "text").persist())
     lexicon = Lexicon(*_terms(sample))
+    near = _near_words(sample, lexicon)
+    # Weights are fitted as if each clean text were new: words that only it holds are not known.
+    often = frozenset(w for w, texts in near.items() if texts > 1)
+    lexicon = Lexicon(lexicon.words, lexicon.stems, usual=often, firm=_firm(lexicon, near))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,6 +268,7 @@ def learn(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) ->
 
     got = sample.mapInArrow(measured, "toxic int, exact double, fuzzy double").toPandas()
     sample.unpersist()
+    lexicon = Lexicon(lexicon.words, lexicon.stems, usual=frozenset(near), firm=lexicon.firm)
     if got["toxic"].nunique() > 1:
         lexicon.weights = _fitted(got[["exact", "fuzzy"]].to_numpy(), got["toxic"].to_numpy(float))
     return lexicon
@@ -228,7 +280,7 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Null and empty texts get the lexicon's least score; a column ``score`` of the input is
     replaced; an empty table stays empty.
     """
-    terms = lexicon.words, lexicon.stems, lexicon.weights
+    terms = lexicon.words, lexicon.stems, lexicon.weights, lexicon.usual, lexicon.firm
     docs = docs.drop("score")
     names = docs.columns
     at = names.index("text")

@@ -68,6 +68,28 @@ def test_automaton_finds_one_edit():
         assert found.match(word) == NONE, word
 
 
+def test_automaton_finds_misspelled_stems():
+    found = Automaton(["blockhead"], ["blockh", "donk"], any_letter=True)
+    for word in ("blokhish", "blpckhish", "vlockhish", "lockhish", "blockgead"):
+        assert found.match(word) == FUZZY, word
+    for word in ("blocks", "blocking", "dpnkish", "vlpckhish"):
+        assert found.match(word) == NONE, word
+
+
+def test_misspelled_terms_are_toxic_and_usual_words_are_not(spark):
+    rng = random.Random(5)
+    plain = [f"w{i}" for i in range(300)] + ["monkey"] * 9
+    forms = ["donkey", "blockhead", "blockheads", "blockheaded", "blockhish"]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + [rng.choice(forms)] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn(table, table.drop("text"))
+    assert lexicon.stems
+    # Misspelled on purpose.
+    for word in ("fonkey", "donky", "blpckhead", "vlockheads", "blckheaded"):
+        assert lexicon.score(f"w1 w2 {word} w3") >= 0.3, word
+    assert lexicon.score("w1 w2 monkey w3") < 0.1
+
+
 def test_quotation_counts_less_than_abuse():
     lexicon = Lexicon(["donkey"], [])
     assert lexicon.score("you donkey") > lexicon.score('she wrote "donkey" there') > lexicon.score("you fine person")
