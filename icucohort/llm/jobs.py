@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .bpe import encode_documents
 from .mixing import mix
 from .neardup import near_duplicates
+from .personal_data import find_personal_data
 from .resharding import placed, reshard, stored_in_shards
 from .token_counts import section_tokens
 from .token_shards import write_token_shards
@@ -85,3 +86,14 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, as the whole document's encoding has them."""
     return section_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file())
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the sure kinds, and where all spans lie."""
+    found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
+    sure = ("email", "ip", "card", "phone")
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in sure]
+    return found.select("doc_id", *counts,
+                        F.sha2(told(F.filter("spans", lambda s: s["kind"].isin(*sure))), 256).alias("base_sha256"),
+                        told(F.col("spans")).alias("spans"))
