@@ -522,11 +522,16 @@ def _comparison(spark: SparkSession, base: str, imputed: bool = False):
 
 def lasso_logit_cv(spark: SparkSession, base: str) -> DataFrame:
     """L1 logistic fit with the penalty chosen by 10-fold cross-validated deviance."""
-    return _comparison(spark, base).selection[0]
+    return _comparison(spark, base).selection(spark)
+
+
+def lasso_path(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients at every penalty of the L1 logistic path, and which penalty was chosen."""
+    return _comparison(spark, base).path_table(spark)
 
 
 def logit_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Out-of-fold probabilities of an unpenalised logistic regression."""
+    """Out-of-fold probabilities of an unpenalised logistic regression on the selected features."""
     from .modeling.crossval import COMPARISON_MODELS
     oof = _comparison(spark, base).oof({"logit": COMPARISON_MODELS["logit"]})
     return oof.select(*ROW_KEY, "fold", "died", "probability")
