@@ -116,13 +116,17 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
             .mapInArrow(passing, "a long, b long"))
 
 
-def _likely_in(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``some``, and a few others, without a shuffle of texts."""
+def marked(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """``docs`` with a column ``likely``: true if the id is in ``some``, and for a few others.
+
+    Texts stay where they are; only a filter of fixed size is sent to them. Null ids are never in.
+    """
     word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {FILTER_WORDS})")
     bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
     known = some.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("ids"))
-    near = docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(known), "word")
-    return near.where(F.col("ids").bitwiseAND(F.col("bit")) != 0).select(docs.columns)
+    near = docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(known), "word", "left")
+    found = F.col("doc_id").isNotNull() & (F.coalesce("ids", F.lit(0)).bitwiseAND(F.col("bit")) != 0)
+    return near.select(*docs.columns, found.alias("likely"))
 
 
 def _placed(rows: DataFrame, end: str, component: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) ->
     members = stored(members.join(buckets, "band"), "buckets")
     bits = drawn.select("doc_id", "bands", "bits").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     bits = stored(bits, "signatures")
-    texts = stored(_likely_in(docs, bits), "texts")
+    texts = stored(marked(docs, bits).where("likely").drop("likely"), "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Confirmed links among pairs ``a``, ``b``."""
