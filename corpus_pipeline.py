@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from icucohort.llm.bpe import encode_documents
 from icucohort.llm.jobs import TOXIC_SCORE, held_out, tokenizer_file
 from icucohort.llm.mixing import mix
-from icucohort.llm.neardup import near_duplicates
+from icucohort.llm.neardup import marked, near_duplicates
 from icucohort.llm.storage import stored
 from icucohort.llm.toxicity import learn, score_documents
 
@@ -25,15 +25,27 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    An id that occurs several times keeps one row. Documents without an id belong to no group
+    and stay. Only documents that may have to go are shuffled.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    suspects = stored(groups.where("not kept or rows > 1"), "suspects")
+    seen = marked(docs, suspects)
+    doubtful = seen.where("likely").drop("likely").dropDuplicates(["doc_id"])
+    return (seen.where("not likely").drop("likely")
+            .unionByName(doubtful.join(suspects.where("not kept"), "doc_id", "left_anti")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    copies = mix(docs).where("copies > 0").select("doc_id", "copies")
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    A document without an id can't be told its number of copies, and stays as it is.
+    """
+    copies = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    return repeated.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
