@@ -84,17 +84,25 @@ def _reached(open_rows: DataFrame, cell: Column, name: str) -> DataFrame:
             .select("sid", name, F.col("at.col2").alias("missing")))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
-    """How often each document enters a mix of ``share`` times all words.
+def _with_rates(rows: DataFrame, known: DataFrame, tilts: DataFrame) -> DataFrame:
+    """Add to rows with ``doc_id``, ``source`` and ``size`` the sure copies and the turn for one more."""
+    rows = rows.join(known, rows["source"].eqNullSafe(known["source"])).drop(known["source"])
+    rate = _rate(F.col("tilt") * F.col("size") / F.col("mean"))
+    unit = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(2**40)) + 0.5) / 2**40
+    return (rows.join(tilts, "sid").withColumn("rate", F.when(F.col("size") > 0, rate).otherwise(1.0))
+            .withColumn("sure", F.floor(F.col("rate") + 1e-9))
+            .withColumn("part", F.greatest(F.col("rate") - F.col("sure"), F.lit(0.0)))
+            .withColumn("turn", F.when(F.col("part") > 1e-9, unit / F.col("part"))).drop("rate", "part", "tilt", "mean"))
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. Sources in
-    code point order, null last, take ``weights`` in turn. Returns ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` (words due to its source), ``copies`` (0 to
-    2) and ``taken`` (copies times size). Texts without words (null, empty) are taken once and
-    add nothing. Repeated rows are counted as rows. The same table gives the same mix.
+
+def with_copies(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+    """One row for each of ``docs``: the row itself as ``doc``, and the columns that ``mix`` returns.
+
+    Only sizes are stored and shuffled; the documents stay where they are.
     """
     spark = docs.sparkSession
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sized.drop("doc"), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     size = {i: r["source_size"] for i, r in enumerate(totals)}
@@ -103,18 +111,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
               "mean": max(1.0, r["source_size"] / r["n"])} for i, r in enumerate(totals)]
     schema = "sid int, source string, source_size long, target double, mean double"
     known = F.broadcast(spark.createDataFrame(goals, schema))
-    rows = sizes.join(known, sizes["source"].eqNullSafe(known["source"])).drop(known["source"])
-    rows = rows.withColumn("scaled", F.col("size") / F.col("mean"))
+    rows = sizes.join(known, sizes["source"].eqNullSafe(known["source"])).withColumn("scaled", F.col("size") / F.col("mean"))
     counts = stored(rows.where("size > 0").groupBy("sid", "size", "scaled").count(), "size-counts")
     tilts = F.broadcast(spark.createDataFrame(list(_tilts(counts, goals).items()), "sid int, tilt double"))
 
-    rate = _rate(F.col("tilt") * F.col("scaled"))
-    unit = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(2**40)) + 0.5) / 2**40
-    rows = (rows.join(tilts, "sid").withColumn("rate", F.when(F.col("size") > 0, rate).otherwise(1.0))
-            .withColumn("sure", F.floor(F.col("rate") + 1e-9))
-            .withColumn("part", F.greatest(F.col("rate") - F.col("sure"), F.lit(0.0)))
-            .withColumn("turn", F.when(F.col("part") > 1e-9, unit / F.col("part"))))
-    rows = stored(rows.select("doc_id", "source", "sid", "size", "source_size", "target", "sure", "turn"), "rates")
+    rows = stored(_with_rates(sizes, known, tilts), "rates")
     missing = rows.groupBy("sid").agg((F.first("target") - F.sum(F.col("sure") * F.col("size"))).alias("missing"))
     waiting = rows.where("turn is not null and size > 0").join(F.broadcast(missing), "sid")
     # Turns are spread over (0, inf) with the cut near 1; both passes look at turn / (1 + turn).
@@ -129,6 +130,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     up = ((coarse < F.col("coarse")) | ((coarse == F.col("coarse"))
           & ((fine < F.col("fine")) | ((fine == F.col("fine")) & (F.col("whole") == 1)))))
     copies = F.col("sure") + F.coalesce((up & F.col("turn").isNotNull()).cast("int"), F.lit(0))
-    return (rows.join(cut, "sid", "left").withColumn("copies", copies.cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
+    return (_with_rates(sized, known, tilts).join(cut, "sid", "left").withColumn("copies", copies.cast("int"))
+            .select("doc", "doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+    """How often each document enters a mix of ``share`` times all words.
+
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. Sources in
+    code point order, null last, take ``weights`` in turn. Returns ``doc_id``, ``source``,
+    ``size`` (words), ``source_size``, ``target`` (words due to its source), ``copies`` (0 to
+    2) and ``taken`` (copies times size). Texts without words (null, empty) are taken once and
+    add nothing. Repeated rows are counted as rows. The same table gives the same mix.
+    """
+    return with_copies(docs.select("doc_id", "source", "text"), weights, share).drop("doc")
