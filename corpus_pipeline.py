@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from icucohort.llm.bpe import encode_documents
 from icucohort.llm.jobs import TOXIC_SCORE, held_out, tokenizer_file
-from icucohort.llm.mixing import mix
+from icucohort.llm.mixing import with_copies
 from icucohort.llm.neardup import marked, near_duplicates
 from icucohort.llm.storage import stored
 from icucohort.llm.toxicity import learn, score_documents
@@ -39,13 +39,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words.
-
-    A document without an id can't be told its number of copies, and stays as it is.
-    """
-    copies = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """Repeat or leave out documents so that each source has its share of the words."""
+    return with_copies(docs).select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
