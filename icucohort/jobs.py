@@ -342,6 +342,38 @@ def cohort_extract_roundtrip(spark: SparkSession, base: str, out_dir: str | None
     return j.select(*key, (matched & same).alias("rows_equal"))
 
 
+def cohort_attrition(spark: SparkSession, base: str) -> DataFrame:
+    """Persons and visits that remain after each selection step."""
+    from .plans.reports import attrition
+    return attrition(_build(spark, base))
+
+
+def measurement_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Patients and visits with a usable value, for every measurement code."""
+    from .plans.reports import measurement_coverage as coverage
+    return coverage(_build(spark, base))
+
+
+def cohort_baseline_table(spark: SparkSession, base: str) -> DataFrame:
+    """Baseline characteristics of all supported visits, split by outcome."""
+    from .plans.reports import baseline_table
+    from .session import checkpoint_dir
+    checkpoint_dir(spark)
+    return baseline_table(cohort_wide_earliest_death(spark, base).checkpoint(eager=True))
+
+
+def cohort_ordered_extract(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide table ordered by patient and visit, and return each row's place in it.
+
+    Every run writes a whole new extract; ``out_dir`` must not exist yet.
+    """
+    from .session import run_folder
+    from .sources.extract import read_positions, write_ordered
+    out = out_dir or run_folder(spark, "ordered-extract")
+    write_ordered(cohort_wide(spark, base), ROW_KEY, out)
+    return read_positions(spark, out).select("position", *ROW_KEY, LABEL)
+
+
 # -- modelling -------------------------------------------------------------------
 # Fits run from this many driver threads; Spark ML fits are latency-bound on small
 # frames, so more threads than cores keeps the executors busy.

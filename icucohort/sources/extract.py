@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NA = "NA"
@@ -38,3 +41,20 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.drop("__index") if has_index else df
+
+
+def write_ordered(df: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write ``df`` as Parquet files that, read by name from top to bottom, follow ``order``.
+
+    ``path`` must be new. Rows are sorted in ranges, so no task sees all of them.
+    """
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+
+
+def read_positions(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an ordered extract with their ``position`` from 1, counted over its files by name."""
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    before = F.sum("__rows").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))  # one row for each file
+    files = rows.groupBy("__file").agg(F.count("*").alias("__rows")).select("__file", F.coalesce(before, F.lit(0)).alias("__before"))
+    return (rows.join(F.broadcast(files), "__file")
+            .withColumn("position", F.col("__before") + F.col("__row") + 1).drop("__file", "__row", "__before"))
