@@ -536,7 +536,7 @@ def comparison_frame(spark: SparkSession, base: str, imputed: bool = False):
     f = require_non_null(wide, ["bmi_avg"])
     cols = [c for c, t in f.dtypes if c not in ROW_KEY and c not in (LABEL, "died_within_30_days_of_ecmo")
             and t in ("int", "bigint", "double", "string")]
-    f = flag(impute(f, ROW_KEY, cols, parallelism=MODEL_PARALLELISM)).checkpoint(eager=True)
+    f = flag(impute(f, ROW_KEY, cols)).checkpoint(eager=True)
     numbers = [c for c, t in f.dtypes if c not in ROW_KEY and c != LABEL and c not in
                ("died_within_30_days_of_ecmo", "visit_occurrence_id")
                and t in ("int", "bigint", "double") and c not in DESIGN_FACTORS]
@@ -593,7 +593,13 @@ def forest_impute(spark: SparkSession, base: str) -> DataFrame:
     wide = cohort_frame(spark, base)
     cols = [c for c, t in wide.dtypes if c not in ROW_KEY and c not in (LABEL, "died_within_30_days_of_ecmo")
             and t in ("int", "bigint", "double", "string")]
-    return impute(wide, ROW_KEY, cols, parallelism=MODEL_PARALLELISM).select(*ROW_KEY, *IMPUTE_REPORT)
+    return impute(wide, ROW_KEY, cols).select(*ROW_KEY, *IMPUTE_REPORT)
+
+
+def comparison_study_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Model matrix of the comparison study, one row for each cell."""
+    from .prep.study_matrix import study_matrix
+    return study_matrix(cohort_frame(spark, base), ROW_KEY, [LABEL, "died_within_30_days_of_ecmo"])
 
 
 def model_comparison_cv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
