@@ -86,6 +86,10 @@ def moves(blocks: list[tuple[str, int, int]], shards: int) -> dict[str, int]:
     return found
 
 
+#: Columns of stored documents; ``files`` is the folder that a block's group lies in.
+STORED = "doc_id long, text string, size long, block string, shard int, files string"
+
+
 @dataclass
 class Layout:
     """Where the documents lie: folders of Parquet files, each with a condition on ``block``
@@ -98,8 +102,8 @@ class Layout:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All documents with their new ``shard``."""
-        old = spark.read.parquet(self.kept).where(~F.col("files").isin(self.groups))
-        new = spark.read.parquet(self.rewritten)
+        old = spark.read.schema(STORED).parquet(self.kept).where(~F.col("files").isin(self.groups))
+        new = spark.read.schema(STORED).parquet(self.rewritten)
         return old.select("doc_id", "text", "size", "block", "shard").unionByName(
             new.select("doc_id", "text", "size", "block", "shard"))
 
@@ -108,11 +112,12 @@ def stored_in_shards(docs: DataFrame, shards: int) -> str:
     """Write documents into ``shards`` shards by ranges of blocks; returns the folder.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. A document counts its
-    UTF-8 bytes and one more; a null text has no bytes.
+    UTF-8 bytes and one more; a null text has no bytes and lies with empty ones. Repeated rows
+    and rows without an id are kept; an empty table gives empty shards.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    number = F.pmod(F.xxhash64("text"), F.lit(BLOCKS))
-    docs = docs.select("doc_id", "text", size.alias("size"), number.alias("number"))
+    number = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(BLOCKS))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", size.alias("size"), number.alias("number"))
     weights = {r["number"]: r["bytes"] for r in docs.groupBy("number").agg(F.sum("size").alias("bytes")).collect()}
     most = HEAVY * sum(weights.values()) / (shards + 1) / 2
     parts = {n: math.ceil(w / most) for n, w in weights.items() if w > most}
@@ -134,7 +139,7 @@ def reshard(spark: SparkSession, folder: str, shards: int) -> Layout:
     Writes only file groups that lose blocks, in a new folder; the old files stay, so readers
     of the old layout and a repeated run are safe.
     """
-    at = spark.read.parquet(folder)
+    at = spark.read.schema(STORED).parquet(folder)
     blocks = at.groupBy("files", "block", "shard").agg(F.sum("size").alias("bytes")).collect()
     blocks.sort(key=lambda r: (r["files"], -r["bytes"], r["block"]))
     moved = moves([(r["block"], r["shard"], r["bytes"]) for r in blocks], shards)

@@ -47,6 +47,7 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
     ``section`` (line number from 0), ``n_bytes``, ``n_tokens`` and ``n_crossing`` (those of its
     tokens that reach into another line). A null or empty text is one section without tokens.
+    Repeated rows and rows without an id are kept; an empty table gives no rows.
     """
     spec = vocabulary(docs.sparkSession, tokenizer_path)
 
@@ -54,8 +55,8 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         bpe = encoder(spec.value)
         size = np.array([len(s) for s in bpe.strings])
         for batch in batches:
-            ids, parts = batch.column(0).to_pylist(), []
-            for i, text in zip(ids, batch.column(1)):
+            parts = []
+            for i, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
                 bounds = section_bounds(text.encode())
                 if len(bounds) < 2:
@@ -66,7 +67,8 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 parts.append(np.column_stack([np.full(n, i), np.arange(n), np.diff(bounds), tokens, crossing]))
             if parts:
                 names = ["doc_id", "section", "n_bytes", "n_tokens", "n_crossing"]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts).T.astype(np.int64)], names=names)
+                row, *counts = (pa.array(c) for c in np.concatenate(parts).T.astype(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *counts], names=names)
 
-    rows = docs.selectExpr("cast(doc_id as long) as doc_id", "text").where("doc_id is not null")
+    rows = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
     return rows.mapInArrow(counted, "doc_id long, section long, n_bytes long, n_tokens long, n_crossing long")

@@ -56,6 +56,11 @@ def test_shards_are_even_and_gapless(spark, odd_docs):
         assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
     place = {r["doc_id"]: r["shard"] for r in rows}
     assert place[13] == place[14]  # equal texts
+    assert place[0] == place[1]  # null and empty
+
+
+def test_shards_of_no_documents(spark, odd_docs):
+    assert placed(spark, reshard(spark, stored_in_shards(odd_docs.limit(0), 3), 4)).count() == 0
 
 
 def test_automaton_finds_one_edit():

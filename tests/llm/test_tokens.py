@@ -76,3 +76,12 @@ def test_shards_hold_all_tokens_and_can_be_read_from_any_slot(spark, odd_docs, l
     part = shards.read(spark, 5, 9).orderBy("slot").collect()
     assert part == rows[5:9]
     assert write_token_shards(odd_docs.limit(0), tokenizer_path).read(spark).count() == 0
+
+
+def test_lines_of_documents_without_an_id(spark, odd_docs, tokenizer_path):
+    """Rows without an id are kept, and all tokens of a text are counted once."""
+    rows = odd_docs.selectExpr("cast(null as long) as doc_id", "text").where("text is not null")
+    lines = section_tokens(rows, tokenizer_path).collect()
+    assert all(r["doc_id"] is None for r in lines)
+    known = section_tokens(odd_docs.where("text is not null"), tokenizer_path).collect()
+    assert sorted(tuple(r)[1:] for r in lines) == sorted(tuple(r)[1:] for r in known)
