@@ -374,6 +374,46 @@ def cohort_ordered_extract(spark: SparkSession, base: str, out_dir: str | None =
     return read_positions(spark, out).select("position", *ROW_KEY, LABEL)
 
 
+def daily_organ_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Organ-failure scores for every visit and day of support."""
+    from .plans.daily import daily_organ_scores as scores
+    return scores(_build(spark, base))
+
+
+def survival_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Share of patients alive on each day since support began, overall and by severity."""
+    from .plans.survival import survival_curve as curve
+    return curve(_build(spark, base))
+
+
+def recovered_support_visits(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stays of support procedures that were recorded without a visit id.
+
+    Writes the procedure table with recovered ids filled in to ``procedure_occurrence`` under
+    ``out_dir``, and procedures without exactly one matching stay to ``unresolved``.
+    """
+    from .plans.recovery import recovered_visits, with_recovered_visits
+    from .session import run_folder
+    out = out_dir or run_folder(spark, "recovered-visits")
+    build = _build(spark, base)
+    recovered_visits(build).write.parquet(f"{out}/matches")
+    matches = spark.read.parquet(f"{out}/matches")
+    with_recovered_visits(build.tables["procedure_occurrence"], matches).write.parquet(f"{out}/procedure_occurrence")
+    matches.where("matching_stays != 1").write.parquet(f"{out}/unresolved")
+    return matches
+
+
+def cohort_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Standardised differences between the own cohort and that of a second network."""
+    from .plans.comparison import compare_cohorts
+    from .session import checkpoint_dir
+    from .sources.omop import load_table
+    checkpoint_dir(spark)
+    own = cohort_wide_earliest_death(spark, base).checkpoint(eager=True)
+    other = load_table(spark, base, "external_cohort").dropDuplicates(["visit_occurrence_id"])
+    return compare_cohorts(own, other, KEYS)
+
+
 # -- modelling -------------------------------------------------------------------
 # Fits run from this many driver threads; Spark ML fits are latency-bound on small
 # frames, so more threads than cores keeps the executors busy.
@@ -582,6 +622,26 @@ def cv_oof(spark: SparkSession, base: str) -> DataFrame:
     return _comparison(spark, base).oof()
 
 
+def first_day_risk(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Out-of-fold risk of death from what was known by the end of the first support day.
+
+    Writes ROC area and average precision over all stays under ``out_dir``.
+    """
+    from .evaluate import curves
+    from .modeling.first_day import filled_forest_scores
+    from .plans.first_day import first_day_features
+    from .prep.split import group_folds as folds
+    from .session import run_folder
+    out = out_dir or run_folder(spark, "first-day-risk")
+    stays, features = first_day_features(_build(spark, base))
+    data = folds(stays.checkpoint(eager=True), "person_id", 10).checkpoint(eager=True)
+    scored = filled_forest_scores(data, KEYS, features, LABEL, "fold", parallelism=MODEL_PARALLELISM)
+    preds = scored.select(F.lit("first_day").alias("model"), F.col(LABEL).alias("label"), F.col("probability").alias("score"))
+    curves.roc_auc(preds).write.parquet(f"{out}/roc_auc")
+    curves.average_precision(preds).write.parquet(f"{out}/average_precision")
+    return scored.select(*KEYS, "fold", LABEL, "probability")
+
+
 # Columns the forest-imputation job reports (all numeric and text columns are imputed).
 IMPUTE_REPORT = ["bmi_avg", "pao2_avg", "gender"]
 

@@ -63,8 +63,8 @@ def _set_names(spec=LAB_SPEC) -> list[str]:
     return names
 
 
-def raw_averages(rows: DataFrame, codes: CodeSets, spec=LAB_SPEC) -> DataFrame:
-    """Unrounded per-set averages ``avg__<set>`` per (person, visit).
+def raw_averages(rows: DataFrame, codes: CodeSets, spec=LAB_SPEC, keys=KEYS) -> DataFrame:
+    """Unrounded per-set averages ``avg__<set>`` per (person, visit), or per ``keys``.
 
     Means are taken in exact decimal arithmetic, so that rounding half away from
     zero sees the true mean (two charted values 8795.5 and 8795.6 average to
@@ -77,10 +77,10 @@ def raw_averages(rows: DataFrame, codes: CodeSets, spec=LAB_SPEC) -> DataFrame:
     exact = F.col("value_as_number").cast(EXACT_TYPE)
     aggs = [F.avg(F.when(in_codes(concept, codes.codes(s)), exact))
             .alias(f"avg__{s}") for s in _set_names(spec)]
-    return rows.groupBy(*KEYS).agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
-def finish_averages(raw: DataFrame, spec=LAB_SPEC, ratios=RATIO_SPEC) -> DataFrame:
+def finish_averages(raw: DataFrame, spec=LAB_SPEC, ratios=RATIO_SPEC, keys=KEYS) -> DataFrame:
     """Apply fallbacks, ratios of unrounded averages, and per-column rounding."""
     unrounded = {}
     for out, primary, fallback, _ in spec:
@@ -89,7 +89,7 @@ def finish_averages(raw: DataFrame, spec=LAB_SPEC, ratios=RATIO_SPEC) -> DataFra
     for out, num, den, _ in ratios:
         unrounded[out] = safe_ratio(unrounded[num].cast("double"), unrounded[den].cast("double"))
     digits = {out: d for out, _, _, d in spec} | {out: d for out, _, _, d in ratios}
-    return raw.select(*KEYS, *[round_half_up(unrounded[c], digits[c]).alias(c) for c in LAB_COLUMNS])
+    return raw.select(*keys, *[round_half_up(unrounded[c], digits[c]).alias(c) for c in LAB_COLUMNS])
 
 
 def dedup_measurements(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ CASES = [
     (jobs.cohort_wide, R.COHORT_WIDE_SQL),
     (jobs.cohort_wide_earliest_death, R.COHORT_WIDE_EARLIEST_DEATH_SQL),
     (jobs.site_patient_counts, R.SITE_PATIENT_COUNTS_SQL),
+    (jobs.recovered_support_visits, R.RECOVERED_SUPPORT_VISITS_SQL),
+    (jobs.survival_curve, R.SURVIVAL_CURVE_SQL),
+    (jobs.daily_organ_scores, R.DAILY_ORGAN_SCORES_SQL),
 ]
 
 

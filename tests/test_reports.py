@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from icucohort import jobs
+from icucohort.plans.comparison import compare_cohorts
 
 KEYS = ["person_id", "visit_occurrence_id"]
 
@@ -64,3 +65,30 @@ def test_ordered_extract(spark, sf001):
     keys = [tuple(r)[1:3] for r in rows]
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1)) and keys == sorted(keys)
     assert len(rows) == jobs.cohort_wide(spark, sf001).count()
+
+
+def test_cohort_comparison(spark, sf001, tables):
+    own = jobs.cohort_wide_earliest_death(spark, sf001).toPandas()
+    other = tables("external_cohort").drop_duplicates("visit_occurrence_id")
+    got = jobs.cohort_comparison(spark, sf001).toPandas().set_index("variable")
+    for side, frame in (("a", own), ("b", other)):
+        for name in ("died", "bmi_avg", "sofa_total_score"):
+            x = frame[name].astype(float)
+            assert np.allclose(got.loc[name, [f"known_{side}", f"mean_{side}", f"sd_{side}"]].astype(float), [x.count(), x.mean(), x.std()])
+        for code in set(own.race_concept_id) | set(other.race_concept_id):
+            x = (frame.race_concept_id == code).astype(float)
+            assert np.allclose(got.loc[f"race_concept_id_{code}", [f"mean_{side}", f"sd_{side}"]].astype(float), [x.mean(), x.std()])
+    assert not {*KEYS, "race_concept_id", "stay_hours"} & set(got.index)
+    pooled = np.sqrt((got.sd_a ** 2 + got.sd_b ** 2) / 2)
+    assert np.allclose(got.std_difference.fillna(0), ((got.mean_b - got.mean_a) / pooled.where(pooled > 0)).fillna(0))
+
+
+def test_cohort_comparison_of_unknown_values(spark):
+    """Rows made up for this test."""
+    kind = "visit_occurrence_id long, x double, gender_concept_id long"
+    a = spark.createDataFrame([(1, 1.0, 7), (2, float("nan"), None), (3, 3.0, 7)], kind)
+    b = spark.createDataFrame([(4, None, 8)], kind)
+    got = {r["variable"]: tuple(r)[1:] for r in compare_cohorts(a, b, ["visit_occurrence_id"]).collect()}
+    assert got["x"] == (2, 0, 2.0, None, pytest.approx(2 ** 0.5), None, None)
+    assert got["gender_concept_id_7"] == (2, 1, 1.0, 0.0, 0.0, None, None)
+    assert set(got) == {"x", "gender_concept_id_7", "gender_concept_id_8"}
