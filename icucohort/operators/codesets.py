@@ -1,7 +1,7 @@
 """Code sets held as data: ``code_sets(set_name, domain_id, concept_id, concept_name)``.
 
-Code lists are a small, fixed vocabulary table, so they are read once to the driver
-(behind a row cap that fails loudly) and turned into ``IN`` lists. An ``IN`` list on
+The sets that cohort jobs name are kept by hand, so they are read once to the driver and
+turned into ``IN`` lists; other sets of the table, whatever their size, are never read there. An ``IN`` list on
 an integer column is pushed into the Parquet scan as an ``In`` filter, so event
 tables are pruned at the row-group level before any shuffle.
 """
@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest code table read to the driver; a bigger vocabulary is joined instead.
+# Names of the sets that cohort jobs read.
+COHORT_SETS = r"^(lab_.*|drug_.*|qualifying_condition|ecmo_procedure|crrt)$"
+# More codes than this in those sets are an error in the table, not a list kept by hand.
 MAX_CODE_ROWS = 200_000
 # Largest IN list written into a filter; bigger sets use a broadcast semi join.
 MAX_IN_LIST = 5_000
@@ -27,10 +29,10 @@ class CodeSets:
 
     @classmethod
     def from_table(cls, code_sets: DataFrame) -> "CodeSets":
-        rows = (code_sets.select("set_name", "concept_id").where(F.col("concept_id").isNotNull())
+        rows = (code_sets.select("set_name", "concept_id").where(F.col("concept_id").isNotNull() & F.col("set_name").rlike(COHORT_SETS))
                 .distinct().limit(MAX_CODE_ROWS + 1).collect())
         if len(rows) > MAX_CODE_ROWS:
-            raise ValueError("code_sets is larger than a code vocabulary is expected to be")
+            raise ValueError("the cohort's code sets hold more codes than lists kept by hand can")
         sets: dict[str, set[int]] = {}
         for r in rows:
             sets.setdefault(r["set_name"], set()).add(int(r["concept_id"]))

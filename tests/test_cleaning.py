@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from icucohort.operators.codesets import MAX_CODE_ROWS, CodeSets
 from icucohort.plans.quality import table_counts
 from icucohort.prep.impute import as_type
 from icucohort.session import run_folder
@@ -27,3 +28,9 @@ def test_empty_table_is_counted(spark):
 def test_predicted_flags_are_rounded(spark):
     got = spark.range(1).select(as_type(F.lit(0.97), T.IntegerType()), as_type(F.lit(0.97), T.DoubleType())).first()
     assert tuple(got) == (1, 0.97)
+
+
+def test_large_foreign_code_sets_are_not_read(spark):
+    others = spark.range(MAX_CODE_ROWS + 5).selectExpr("'vocabulary' AS set_name", "id AS concept_id")
+    own = spark.createDataFrame([("lab_bmi", 7), ("crrt", 8), ("crrt", None)], "set_name string, concept_id long")
+    assert CodeSets.from_table(others.unionByName(own)).sets == {"lab_bmi": (7,), "crrt": (8,)}
