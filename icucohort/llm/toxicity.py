@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 #: Labelled rows that the lexicon and the score are fitted on, at most.
 SAMPLE_ROWS = 20_000
-#: Terms that are read from the sample, at most; the most frequent come first.
-MAX_TERMS = 5_000
 #: A term must occur mostly in toxic sample texts, and so often that chance would hardly
 #: bring forth one such term among exp(LEAST_EVIDENCE).
 LEAST_SHARE, LEAST_EVIDENCE = 0.8, 11.0
@@ -193,7 +191,7 @@ def _terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     share, clean = F.col("toxic") / F.col("n"), F.col("n") - F.col("toxic")
     evidence = F.col("toxic") * F.log(share / usual) + F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0)
     found = (counted.where((share >= LEAST_SHARE) & (evidence >= LEAST_EVIDENCE))
-             .orderBy(F.desc("toxic"), "term", "stem").limit(MAX_TERMS).collect())
+             .orderBy(F.desc("toxic"), "term", "stem").collect())  # no more than the sample holds
     whole = {r["term"]: r["toxic"] for r in found if not r["stem"]}
     stems: dict[str, int] = {}
     for r in sorted((r for r in found if r["stem"]), key=lambda r: -r["stem"]):
