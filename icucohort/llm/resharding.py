@@ -20,8 +20,11 @@ from ..session import run_folder
 #: Blocks before heavy ones are split, and file groups of a shard. Both bound what the
 #: driver plans with, at any size of the data.
 BLOCKS, FILE_GROUPS = 4096, 16
-#: A block heavier than this share of a shard (many copies of one text) is split by id.
-HEAVY = 0.5
+#: A block heavier than this share of a shard is split into as many blocks by a second hash of
+#: the text. Only a text that no shard could hold alone is split by id.
+HEAVY, SPLITS = 0.25, 64
+#: Blocks heavier than this share of a shard are placed before the others.
+BULKY = 0.05
 #: Share of a shard that may be missing from a transfer.
 EVEN = 0.001
 
@@ -63,6 +66,16 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]])
     return flow
 
 
+def placed_first(blocks: list[tuple[str, int, int]], capacity: list[int]) -> tuple[dict[str, int], list[int]]:
+    """Shard of each bulky block, and the room that is left: where it lies if it fits, else in the emptiest shard."""
+    room, found = list(capacity), {}
+    for name, s, size in sorted(blocks, key=lambda b: (-b[2], b[0])):
+        to = s if s < len(room) and room[s] >= size else max(range(len(room)), key=lambda t: (room[t], -t))
+        room[to] -= size
+        found[name] = to
+    return found, [max(0, r) for r in room]
+
+
 def moves(blocks: list[tuple[str, int, int]], shards: int) -> dict[str, int]:
     """New shard of each block that has to move, for ``shards`` shards of near equal size.
 
@@ -70,11 +83,13 @@ def moves(blocks: list[tuple[str, int, int]], shards: int) -> dict[str, int]:
     neighbours in the list leave together; a remainder below ``EVEN`` of a shard stays.
     """
     old = sorted({s for _, s, _ in blocks} | set(range(shards)))
-    held = {s: sum(b for _, at, b in blocks if at == s) for s in old}
-    total = sum(held.values())
+    total = sum(b for _, _, b in blocks)
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
-    flow = cheapest_flow([held[s] for s in old], capacity, [[int(s != t) for t in range(shards)] for s in old])
-    found = {}
+    bulky, capacity_left = placed_first([b for b in blocks if b[2] > BULKY * capacity[0]], capacity)
+    found = {name: bulky[name] for name, s, _ in blocks if bulky.get(name, s) != s}
+    blocks = [b for b in blocks if b[0] not in bulky]
+    held = {s: sum(b for _, at, b in blocks if at == s) for s in old}
+    flow = cheapest_flow([held[s] for s in old], capacity_left, [[int(s != t) for t in range(shards)] for s in old])
     for i, s in enumerate(old):
         own = [b for b in blocks if b[1] == s]
         due = {t: flow[i][t] for t in range(shards) if t != s and flow[i][t]}
@@ -108,26 +123,31 @@ class Layout:
             new.select("doc_id", "text", "size", "block", "shard"))
 
 
-def stored_in_shards(docs: DataFrame, shards: int) -> str:
+def stored_in_shards(docs: DataFrame, shards: int, growth: int = 2) -> str:
     """Write documents into ``shards`` shards by ranges of blocks; returns the folder.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. A document counts its
     UTF-8 bytes and one more; a null text has no bytes and lies with empty ones. Repeated rows
-    and rows without an id are kept; an empty table gives empty shards.
+    and rows without an id are kept; an empty table gives empty shards. Equal texts lie together
+    unless they exceed a shard of a layout that is larger by ``growth`` shards.
     """
+    text = F.coalesce("text", F.lit(""))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    number = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(BLOCKS))
-    docs = docs.select(F.col("doc_id").cast("long"), "text", size.alias("size"), number.alias("number"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", size.alias("size"), F.pmod(F.xxhash64(text), F.lit(BLOCKS)).alias("number"))
     weights = {r["number"]: r["bytes"] for r in docs.groupBy("number").agg(F.sum("size").alias("bytes")).collect()}
-    most = HEAVY * sum(weights.values()) / (shards + 1) / 2
-    parts = {n: math.ceil(w / most) for n, w in weights.items() if w > most}
-    part = F.lit(0)
-    for n, k in parts.items():
-        part = F.when(F.col("number") == n, F.pmod(F.xxhash64("doc_id"), F.lit(k))).otherwise(part)
+    capacity = sum(weights.values()) / (shards + growth)
+    heavy = [n for n, w in weights.items() if w > HEAVY * capacity]
+    split = F.when(F.col("number").isin(heavy), F.pmod(F.xxhash64(text, F.lit(1)), F.lit(SPLITS))).otherwise(0)
+    docs, part = docs.withColumn("split", split), F.lit(0)
+    parts = docs.where(F.col("number").isin(heavy)).groupBy("number", "split").agg(F.sum("size").alias("bytes"))
+    for r in parts.where(F.col("bytes") > capacity).collect():
+        pieces = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(r["bytes"] / capacity / BULKY)))
+        part = F.when((F.col("number") == r["number"]) & (F.col("split") == r["split"]), pieces).otherwise(part)
+    part = F.col("split") + SPLITS * part
     shard = F.floor(F.pmod(F.col("number") + part * (BLOCKS // 8 + 1), F.lit(BLOCKS)) * shards / BLOCKS).cast("int")
     group = F.concat_ws("-", shard, F.pmod("number", F.lit(FILE_GROUPS)))
     laid = (docs.withColumn("block", F.concat_ws(".", "number", part)).withColumn("shard", shard)
-            .withColumn("files", group).drop("number"))
+            .withColumn("files", group).drop("number", "split"))
     folder = run_folder(docs.sparkSession, "shards")
     laid.hint("rebalance", "files").write.partitionBy("files").parquet(folder)
     return folder

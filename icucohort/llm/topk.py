@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 SLICE_ROWS, BLOCK_ROWS = 4096, 2048
 #: Vectors in a leaf page, and children of an inner node.
 PAGE, FANOUT = 128, 12
-#: Largest component that takes part; up to it, squares and products are exact.
-LARGEST = 2**20
+#: Largest square of a vector's norm that the tree takes: 64-bit integers then hold all products.
+LARGEST_SQUARE = 2.0**62
 
 
 @dataclass
@@ -104,16 +104,27 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(flat), -1)
 
 
+def _in_range(vectors: np.ndarray) -> np.ndarray:
+    return (vectors.astype(float) ** 2).sum(axis=1) <= LARGEST_SQUARE
+
+
+def _scan(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
+    """Scores and ids of the ``k`` best vectors but ``own``, in integers of any size, clipped to 64 bits."""
+    scores = (min(max(int(s), -2**63), 2**63 - 1) for s in vectors.astype(object) @ query.astype(object))
+    return heapq.nsmallest(k, ((s, i) for s, i in zip(scores, ids.tolist()) if i != own), key=lambda f: (-f[0], f[1]))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, its own id left out.
 
     Both tables have ``vec_id`` (unique integers) and ``vector`` (array of integers); other
-    columns are ignored. Vectors that are null, empty, hold nulls or components beyond
-    ``LARGEST`` take no part; vectors are compared with those of equal length. Returns
+    columns are ignored. Vectors that are null, empty or hold nulls take no part; vectors are
+    compared with those of equal length. Very long vectors (see ``LARGEST_SQUARE``) are compared
+    one by one instead of by the tree; a score beyond 64 bits counts as the last one within. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.
     A query without candidates has no rows.
     """
-    sound = "vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null and abs(x) <= %d)" % LARGEST
+    sound = "vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null)"
     vectors, queries = (t.select("vec_id", "vector", F.size("vector").alias("n")).where(sound) for t in (vectors, queries))
     slices = max(1, math.ceil(vectors.count() / SLICE_ROWS))
     blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
@@ -124,9 +135,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def searched(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int]] = []
         if candidates.num_rows and asked.num_rows:
-            tree = MTree(candidates["vec_id"].to_numpy(), _matrix(candidates, "vector"))
-            for own, query in zip(asked["vec_id"].to_pylist(), _matrix(asked, "vector")):
-                found += [(own, i, score) for score, i in tree.search(query, own, k)]
+            ids, points, wanted = candidates["vec_id"].to_numpy(), _matrix(candidates, "vector"), _matrix(asked, "vector")
+            near = _in_range(points)
+            tree = MTree(ids[near], points[near]) if near.any() else None
+            for own, query, fits in zip(asked["vec_id"].to_pylist(), wanted, _in_range(wanted)):
+                by_tree = tree.search(query, own, k) if tree and fits else []
+                rest = ~near if fits else near | True
+                others = _scan(ids[rest], points[rest], query, own, k) if rest.any() else []
+                found += [(own, i, score) for score, i in [*by_tree, *others]]
         columns = zip(*found) if found else ((), (), ())
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(c, pa.int64()) for c in columns))))
 

@@ -59,6 +59,19 @@ def test_shards_are_even_and_gapless(spark, odd_docs):
     assert place[0] == place[1]  # null and empty
 
 
+def test_heavy_texts_stay_together(spark):
+    copies = [(i, "heavy " * 20) for i in range(400)] + [(i, "weighty " * 20) for i in range(400, 700)]
+    docs = spark.createDataFrame(copies, "doc_id long, text string").unionByName(
+        spark.range(1000, 6000).select(F.col("id").alias("doc_id"), F.repeat(F.col("id").cast("string"), F.lit(20)).alias("text")))
+    rows = placed(spark, reshard(spark, stored_in_shards(docs, 3), 4)).collect()
+    shards = lambda ids: {r["shard"] for r in rows if r["doc_id"] in ids}
+    assert len(rows) == 5700 and len(shards(range(400))) == len(shards(range(400, 700))) == 1
+    sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(4)]
+    assert max(sizes) < 1.02 * min(sizes)
+    alone = placed(spark, reshard(spark, stored_in_shards(docs.where("doc_id < 400"), 3), 4)).groupBy("shard").count().collect()
+    assert len(alone) == 4  # one text that no shard could hold
+
+
 def test_shards_of_no_documents(spark, odd_docs):
     assert placed(spark, reshard(spark, stored_in_shards(odd_docs.limit(0), 3), 4)).count() == 0
 
@@ -138,6 +151,19 @@ def test_search_equals_brute_force(spark):
     assert top_k(vectors.limit(0), vectors).count() == 0
 
 
+def test_search_of_very_large_vectors(spark):
+    big, low = 2**62, -2**63
+    rows = {1: [2000, 1], 2: [-3, 5], 3: [big, 0], 4: [low, 7], 5: [1, 1], 6: [2**40, 3]}
+    vectors = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>")
+    got = {}
+    for r in top_k(vectors, vectors, 3).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    for q, x in rows.items():
+        scores = {i: min(max(x[0] * y[0] + x[1] * y[1], low), -low - 1) for i, y in rows.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:3]
+        assert sorted(got[q]) == [(n + 1, i, scores[i]) for n, i in enumerate(best)], q
+
+
 def test_fingerprints_show_shared_passages(spark, odd_docs):
     a, b, c = (" ".join(f"{x}{i * i % 97}" for i in range(200)) for x in "abc")
     rows = spark.createDataFrame([(a, a), (a, b), (f"{a} {b}", f"{c} {a}"), ("", None)], "x string, y string")
