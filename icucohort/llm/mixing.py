@@ -4,9 +4,10 @@ Each document gets a rate between 0 and ``MOST_COPIES``. Among all rates that gi
 its target number of words, entropy balancing takes those closest to equal shares, which are
 exponentially tilted by document size. One multiplier a source fixes the tilt; it solves a
 convex dual problem by Newton steps, each of which sums over a table of (source, size,
-count). Rates are then rounded to whole copies by sequential Poisson sampling: documents go
-up in a fixed random order until the source's target is reached. Everything runs as
-DataFrame operations; the driver sees one row a source.
+count). Rates are then rounded to whole copies by sequential Poisson sampling: documents
+go up in a fixed random order until one would pass the source's target. Further passes fill
+what is left with documents that still fit, those not yet taken first, and the one nearest in
+size ends it. Everything runs as DataFrame operations; the driver sees one row a source.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ MOST_COPIES = 2
 TOLERANCE, MOST_STEPS = 1e-6, 60
 #: Cells into which each of the two rounding passes cuts the order of a source.
 CELLS = 4096
+#: Passes over the documents of a source, each with those that fit what the last one left.
+PASSES = 3
 
 
 def word_count(text: Column) -> Column:
@@ -84,6 +87,54 @@ def _reached(open_rows: DataFrame, cell: Column, name: str) -> DataFrame:
             .select("sid", name, F.col("at.col2").alias("missing")))
 
 
+#: What a pass leaves for each source: the cell it ends in, whether that goes up, and the words still due.
+CUT = ("coarse", "fine", "whole", "gap")
+
+
+def _cells() -> tuple[Column, Column]:
+    """The cells of ``place``, a row's place from 0 to 1 in its source's order."""
+    place = F.col("place") * CELLS
+    return F.floor(place), F.floor((place - F.floor(place)) * CELLS)
+
+
+def _cut(waiting: DataFrame, n: int) -> DataFrame:
+    """Where pass ``n`` through waiting rows has to stop so as not to go beyond what is ``missing``."""
+    waiting = waiting.select("sid", "size", "place", "missing")
+    coarse, fine = _cells()
+    first = F.broadcast(_reached(waiting, coarse, "coarse"))
+    inside = waiting.drop("missing").join(first, "sid").where(coarse == F.col("coarse"))
+    second = F.broadcast(_reached(inside, fine, "fine"))
+    here = (inside.drop("missing").join(second, "sid").where(fine == F.col("fine")).groupBy("sid", "coarse", "fine", "missing")
+            .agg(F.sum("size").alias("here")))
+    whole = F.col("here") <= F.col("missing")
+    left = F.col("missing") - F.when(whole, F.col("here")).otherwise(0)
+    return here.select("sid", *[c.alias(f"{name}{n}") for name, c in zip(CUT, (F.col("coarse"), F.col("fine"), whole, left))])
+
+
+def _open(n: int) -> Column:
+    """Whether a row may go up in pass ``n``."""
+    if n == 0:
+        return F.col("turn").isNotNull() & (F.col("size") > 0)
+    return (F.col("copies") < MOST_COPIES) & (F.col("size") > 0) & (F.col(f"gap{n - 1}") >= F.col("size"))
+
+
+def _placed(rows: DataFrame, n: int) -> DataFrame:
+    """Rows with their ``place`` in the order of pass ``n``."""
+    unit = (F.pmod(F.xxhash64("doc_id", "size", F.lit(n)), F.lit(2**40)) + 0.5) / 2**40
+    return rows.withColumn("place", F.col("turn") / (1 + F.col("turn")) if n == 0 else (F.col("copies") + unit) / MOST_COPIES)
+
+
+def _with_passes(rows: DataFrame, cuts: DataFrame, passes: int) -> DataFrame:
+    """Rows with the cuts of their source and their ``copies`` after so many passes."""
+    rows = rows.join(F.broadcast(cuts), "sid", "left").withColumn("copies", F.col("sure").cast("int"))
+    coarse, fine = _cells()
+    for n in range(passes):
+        end = [F.col(f"{c}{n}") for c in CUT]
+        up = _open(n) & ((coarse < end[0]) | ((coarse == end[0]) & ((fine < end[1]) | ((fine == end[1]) & end[2]))))
+        rows = _placed(rows, n).withColumn("copies", F.col("copies") + F.coalesce(up, F.lit(False)).cast("int"))
+    return rows
+
+
 def _with_rates(rows: DataFrame, known: DataFrame, tilts: DataFrame) -> DataFrame:
     """Add to rows with ``doc_id``, ``source`` and ``size`` the sure copies and the turn for one more."""
     rows = rows.join(known, rows["source"].eqNullSafe(known["source"])).drop(known["source"])
@@ -117,20 +168,19 @@ def with_copies(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 
     rows = stored(_with_rates(sizes, known, tilts), "rates")
     missing = rows.groupBy("sid").agg((F.first("target") - F.sum(F.col("sure") * F.col("size"))).alias("missing"))
-    waiting = rows.where("turn is not null and size > 0").join(F.broadcast(missing), "sid")
-    # Turns are spread over (0, inf) with the cut near 1; both passes look at turn / (1 + turn).
-    place = F.col("turn") / (1 + F.col("turn")) * CELLS
-    coarse, fine = F.floor(place), F.floor((place - F.floor(place)) * CELLS)
-    first = F.broadcast(_reached(waiting, coarse, "coarse"))
-    second = _reached(waiting.drop("missing").join(first, "sid").where(coarse == F.col("coarse")), fine, "fine")
-    last = (waiting.drop("missing").join(first.drop("missing"), "sid").where(coarse == F.col("coarse"))
-            .join(F.broadcast(second), "sid").where(fine == F.col("fine"))
-            .groupBy("sid").agg((F.sum("size") <= 2 * F.first("missing")).cast("int").alias("whole")))
-    cut = F.broadcast(first.drop("missing").join(second.drop("missing"), "sid").join(last, "sid"))
-    up = ((coarse < F.col("coarse")) | ((coarse == F.col("coarse"))
-          & ((fine < F.col("fine")) | ((fine == F.col("fine")) & (F.col("whole") == 1)))))
-    copies = F.col("sure") + F.coalesce((up & F.col("turn").isNotNull()).cast("int"), F.lit(0))
-    return (_with_rates(sized, known, tilts).join(cut, "sid", "left").withColumn("copies", copies.cast("int"))
+    cuts = stored(_cut(_placed(rows, 0).where(_open(0)).join(F.broadcast(missing), "sid"), 0), "cuts")
+    for n in range(1, PASSES):
+        waiting = _placed(_with_passes(rows, cuts, n), n).where(_open(n)).withColumn("missing", F.col(f"gap{n - 1}"))
+        cuts = cuts.join(_cut(waiting, n), "sid", "left")
+        cuts = stored(cuts.withColumn(f"gap{n}", F.coalesce(f"gap{n}", f"gap{n - 1}")), "cuts")
+    gap = F.col(f"gap{PASSES - 1}")
+    off = F.abs(gap - F.col("size"))
+    nearest = (_with_passes(rows, cuts, PASSES).where((F.col("copies") < MOST_COPIES) & (off < gap)).groupBy("sid")
+               .agg(F.min(F.struct(off.alias("off"), "copies", "doc_id", "size")).alias("extra")))
+    cuts = cuts.join(nearest, "sid", "left")
+    added = F.col("doc_id").eqNullSafe(F.col("extra.doc_id")) & (F.col("size") == F.col("extra.size"))
+    return (_with_passes(_with_rates(sized, known, tilts), cuts, PASSES)
+            .withColumn("copies", F.col("copies") + F.coalesce(added, F.lit(False)).cast("int"))
             .select("doc", "doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
@@ -142,6 +192,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     code point order, null last, take ``weights`` in turn. Returns ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target`` (words due to its source), ``copies`` (0 to
     2) and ``taken`` (copies times size). Texts without words (null, empty) are taken once and
-    add nothing. Repeated rows are counted as rows. The same table gives the same mix.
+    add nothing. Repeated rows are counted as rows and go up together. The same table gives the
+    same mix.
     """
     return with_copies(docs.select("doc_id", "source", "text"), weights, share).drop("doc")

@@ -31,6 +31,14 @@ def test_mix_meets_its_targets(spark):
     assert sorted(got.collect()) == sorted(mix(docs.orderBy(F.desc("doc_id"))).collect())
 
 
+def test_mix_of_few_long_documents(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * (2000 if i % 10 == 0 else rng.randrange(1, 60)), "abc"[i % 3]) for i in range(300)]
+    got = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in got.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r["taken"] - r["target"]) <= 30, r
+
+
 def test_mix_of_odd_rows(odd_docs):
     assert mix(odd_docs).count() == len(ODD_TEXTS)
     assert mix(odd_docs.where("text is null")).agg(F.sum("taken")).first()[0] == 0
