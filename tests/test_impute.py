@@ -27,6 +27,18 @@ def test_later_columns_see_filled_cells(spark, monkeypatch):
     assert out.join(df.select("id", F.col("a").alias("was")), "id").where("was is not null and was <> a").count() == 0
 
 
+def test_a_column_takes_one_job(spark):
+    """Rows made up for this test."""
+    names = [f"c{i}" for i in range(12)]
+    rows = [(i, *[float((i * (j + 3)) % 17) if (i + j) % 9 else None for j in range(12)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in names))
+    last = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0)
+    before = last()
+    out = impute.forest_impute(df, ["id"], names, max_iter=2)
+    assert out.dropna().count() == 200 and last() - before < 60
+    assert out.where(" or ".join(f"{c} not between 0 and 16" for c in names)).count() == 0
+
+
 def test_study_matrix(spark, sf0001):
     wide = jobs.cohort_frame(spark, sf0001)
     cells = {}
