@@ -42,12 +42,15 @@ def lab_average_stream(spark: SparkSession, landing: str, index_keys: DataFrame,
 
 
 def run_lab_average_stream(spark: SparkSession, landing: str, index_keys: DataFrame,
-                           codes: CodeSets, out_dir: str, checkpoint: str) -> None:
-    """Process every file now in ``landing`` and stop (resumable from ``checkpoint``)."""
+                           codes: CodeSets, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+    """Process every file now in ``landing`` and stop (resumable from ``checkpoint``).
+
+    Where a delivery consists of several files, ``max_files_per_trigger`` is their number.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
 
-    query = (lab_average_stream(spark, landing, index_keys, codes)
+    query = (lab_average_stream(spark, landing, index_keys, codes, max_files_per_trigger)
              .writeStream.outputMode("complete").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
