@@ -1,8 +1,10 @@
 """Forest imputation goes column by column, fewest missing cells first."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from icucohort import jobs
+from icucohort.operators.copies import with_each_copy
 from icucohort.prep import impute
 
 
@@ -39,6 +41,27 @@ def test_a_column_takes_one_job(spark):
     assert out.where(" or ".join(f"{c} not between 0 and 16" for c in names)).count() == 0
 
 
+def test_columns_with_nested_gaps_grow_together(spark, monkeypatch):
+    """Rows made up for this test: each column also lacks what the one before it lacks, but for ``z``."""
+    names = [f"c{i:02}" for i in range(12)]
+    rows = [(i, *[float((i * (j + 3)) % 17) if i % 40 > j // 3 else None for j in range(12)], float(i % 5) if i % 8 != 7 else None)
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in [*names, "z"]))
+    last = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0)
+    before = last()
+    together = impute.forest_impute(df, ["id"], [*names, "z"], max_iter=2, num_trees=20).collect()
+    assert last() - before < 30
+    monkeypatch.setattr(impute, "_side_by_side", lambda df, targets: [[t] for t in targets])
+    alone = impute.forest_impute(df, ["id"], [*names, "z"], max_iter=2, num_trees=20).collect()
+    assert sorted(together) == sorted(alone) and len(alone) == 200
+
+
+def test_each_task_holds_one_copy(spark):
+    """Two copies in one task would double the time of every step."""
+    copied = with_each_copy(spark.range(5000), 8, lambda i, t: pa.table({"copy": [i], "rows": [len(t)]}), "copy long, rows long")
+    assert sorted(copied.select(F.spark_partition_id(), "copy", "rows").collect()) == [(i, i, 5000) for i in range(8)]
+
+
 def test_study_matrix(spark, sf0001):
     wide = jobs.cohort_frame(spark, sf0001)
     cells = {}
