@@ -20,7 +20,7 @@ from .storage import stored
 MOST_COPIES = 2
 #: Newton steps stop when every source is within this share of its target.
 TOLERANCE, MOST_STEPS = 1e-6, 60
-#: Cells into which each of the two rounding passes cuts the order of a source.
+#: Parts into which the order of a source is cut, and each part again, to find where a pass stops.
 CELLS = 4096
 #: Passes over the documents of a source, each with those that fit what the last one left.
 PASSES = 3
@@ -87,28 +87,24 @@ def _reached(open_rows: DataFrame, cell: Column, name: str) -> DataFrame:
             .select("sid", name, F.col("at.col2").alias("missing")))
 
 
-#: What a pass leaves for each source: the cell it ends in, whether that goes up, and the words still due.
-CUT = ("coarse", "fine", "whole", "gap")
-
-
-def _cells() -> tuple[Column, Column]:
-    """The cells of ``place``, a row's place from 0 to 1 in its source's order."""
-    place = F.col("place") * CELLS
-    return F.floor(place), F.floor((place - F.floor(place)) * CELLS)
-
-
 def _cut(waiting: DataFrame, n: int) -> DataFrame:
-    """Where pass ``n`` through waiting rows has to stop so as not to go beyond what is ``missing``."""
-    waiting = waiting.select("sid", "size", "place", "missing")
-    coarse, fine = _cells()
+    """For each source the cell before which pass ``n`` stops, so as not to go beyond what is
+    ``missing``, and the words still due then (``gap``)."""
+    waiting = stored(waiting.select("sid", "size", _cell().alias("cell"), "missing"), "waiting")
+    coarse, fine = F.floor(F.col("cell") / CELLS), F.col("cell") % CELLS
     first = F.broadcast(_reached(waiting, coarse, "coarse"))
     inside = waiting.drop("missing").join(first, "sid").where(coarse == F.col("coarse"))
     second = F.broadcast(_reached(inside, fine, "fine"))
-    here = (inside.drop("missing").join(second, "sid").where(fine == F.col("fine")).groupBy("sid", "coarse", "fine", "missing")
+    here = (inside.drop("missing").join(second, "sid").where(fine == F.col("fine")).groupBy("sid", "cell", "missing")
             .agg(F.sum("size").alias("here")))
     whole = F.col("here") <= F.col("missing")
-    left = F.col("missing") - F.when(whole, F.col("here")).otherwise(0)
-    return here.select("sid", *[c.alias(f"{name}{n}") for name, c in zip(CUT, (F.col("coarse"), F.col("fine"), whole, left))])
+    return here.select("sid", (F.col("cell") + whole.cast("long")).alias(f"end{n}"),
+                       (F.col("missing") - F.when(whole, F.col("here")).otherwise(0)).alias(f"gap{n}"))
+
+
+def _cell() -> Column:
+    """The cell of ``place``, a row's place from 0 to 1 in its source's order."""
+    return F.floor(F.col("place") * CELLS**2)
 
 
 def _open(n: int) -> Column:
@@ -127,10 +123,8 @@ def _placed(rows: DataFrame, n: int) -> DataFrame:
 def _with_passes(rows: DataFrame, cuts: DataFrame, passes: int) -> DataFrame:
     """Rows with the cuts of their source and their ``copies`` after so many passes."""
     rows = rows.join(F.broadcast(cuts), "sid", "left").withColumn("copies", F.col("sure").cast("int"))
-    coarse, fine = _cells()
     for n in range(passes):
-        end = [F.col(f"{c}{n}") for c in CUT]
-        up = _open(n) & ((coarse < end[0]) | ((coarse == end[0]) & ((fine < end[1]) | ((fine == end[1]) & end[2]))))
+        up = _open(n) & (_cell() < F.col(f"end{n}"))
         rows = _placed(rows, n).withColumn("copies", F.col("copies") + F.coalesce(up, F.lit(False)).cast("int"))
     return rows
 

@@ -39,6 +39,13 @@ def test_mix_of_few_long_documents(spark):
         assert abs(r["taken"] - r["target"]) <= 30, r
 
 
+def test_plan_of_a_mix_stays_small(spark):
+    """Spark's driver keeps and compiles every plan, so passes must not repeat the terms of earlier ones."""
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('word ', int(id % 17)) as text", "string(id % 3) as source")
+    plan = mix(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FLOOR(") < 40
+
+
 def test_mix_of_odd_rows(odd_docs):
     assert mix(odd_docs).count() == len(ODD_TEXTS)
     assert mix(odd_docs.where("text is null")).agg(F.sum("taken")).first()[0] == 0
