@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import mixed, shingle_set
-from .storage import stored
+from .storage import in_batches, stored
 
 #: With these, a pair at a similarity of 0.75 shares no band once in 50,000 times.
 BANDS, ROWS = 40, 5
@@ -78,8 +78,8 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 "bands": pa.array(bands, pa.list_(pa.int64())),
                 "bits": pa.array(bits, pa.list_(pa.int64()))})
 
-    return docs.mapInArrow(sketched, "doc_id long, n_shingles long, set_key binary, "
-                                     "bands array<long>, bits array<long>")
+    return in_batches(docs, sketched, "doc_id long, n_shingles long, set_key binary, "
+                                      "bands array<long>, bits array<long>")
 
 
 def _alike(a: str, b: str, threshold: float) -> str:
@@ -112,8 +112,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
-    return (pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(passing, "a long, b long"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b")
+    return in_batches(both, passing, "a long, b long")
 
 
 def marked(docs: DataFrame, some: DataFrame) -> DataFrame:

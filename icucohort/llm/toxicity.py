@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import in_batches
+
 #: Labelled rows that the lexicon and the score are fitted on, at most.
 SAMPLE_ROWS = 20_000
 #: A term must occur mostly in toxic sample texts, and so often that chance would hardly
@@ -212,7 +214,7 @@ def _near_words(sample: DataFrame, lexicon: Lexicon) -> dict[str, int]:
             words, toxic = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "toxic": pa.array(toxic, pa.int32())})
 
-    counted = (sample.mapInArrow(near, "word string, toxic int").groupBy("word")
+    counted = (in_batches(sample, near, "word string, toxic int").groupBy("word")
                .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     return {r["word"]: r["clean"] for r in counted.where("clean > toxic").collect()}
 
@@ -264,7 +266,7 @@ def learn(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) ->
             yield pa.RecordBatch.from_pydict({"toxic": batch.column(0).cast(pa.int32()), "exact": pa.array(exact, pa.float64()),
                                               "fuzzy": pa.array(fuzzy, pa.float64())})
 
-    got = sample.mapInArrow(measured, "toxic int, exact double, fuzzy double").toPandas()
+    got = in_batches(sample, measured, "toxic int, exact double, fuzzy double").toPandas()
     sample.unpersist()
     lexicon = Lexicon(lexicon.words, lexicon.stems, usual=frozenset(near), firm=lexicon.firm)
     if got["toxic"].nunique() > 1:
@@ -290,4 +292,4 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*names, "score"])
 
     schema = docs.select("*", F.lit(0.0).alias("score")).schema
-    return docs.mapInArrow(scored, schema)
+    return in_batches(docs, scored, schema)
