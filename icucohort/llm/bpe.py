@@ -1,11 +1,12 @@
 """Byte-level BPE: encoding whole documents to token ids and decoding them again.
 
-A text is cut into words by the vocabulary's split pattern. Each word starts as one
-symbol per byte in a doubly linked list; a priority queue holds the merge rank of every
-neighbouring pair, and the lowest rank is merged first. Entries whose pair has changed
-since they were queued are stale and are skipped. Decoding joins the vocabulary's byte
-strings. Python workers keep the ids of words they have met, so most words cost one
-dictionary lookup.
+Texts are cut into words by the vocabulary's split pattern. Each word starts as one symbol
+per byte, and the neighbouring pair with the lowest merge rank is merged first. All words
+that are new in a batch of texts go through their merges side by side, in arrays. Very long
+words go alone: a priority queue holds the rank of every pair, and entries whose pair has
+changed since they were queued are stale and are skipped. Decoding joins the vocabulary's
+byte strings.
+Python workers keep the ids of words they have met, so most words cost one dictionary lookup.
 """
 
 from __future__ import annotations
@@ -13,17 +14,24 @@ from __future__ import annotations
 import functools
 import json
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-#: Words that a Python worker remembers before it starts afresh (about 100 MB a table).
-CACHED_WORDS = 600_000
+from .storage import in_batches
+
+#: Characters that a Python worker remembers before it starts afresh, each entry counting as
+#: ``ENTRY`` more (about 40 MB).
+REMEMBERED, ENTRY = 6_000_000, 20
+#: Longest word, in bytes, that is merged side by side with others, and words in one go.
+SHORT_WORD, SIDE_BY_SIDE = 200, 20_000
+#: Texts that are cut into words at once.
+ENCODED_ROWS = 250
 
 
 def byte_symbols() -> dict[int, str]:
@@ -46,26 +54,10 @@ def word_pattern(last: int = 0x10FFFF) -> re.Pattern:
                        for m in regex.finditer("[\\x00-\\uD7FF]+|[\\uE000-\\U0010FFFF]+", run[0]))
 
     letter, number, space = ranges(r"\p{L}"), ranges(r"\p{N}"), ranges(r"\s")
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+"
+    return re.compile(f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+"
                       f"| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
 
 
-class _Remembered(dict):
-    """Computes missing entries, keeps those of whole words, starts afresh when full."""
-
-    def __init__(self, compute, limit: int):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if key.isalpha() or len(key) < 3:
-            if len(self) >= self.limit:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class ByteBpe:
     """Encoder and decoder of one vocabulary file (the JSON text of a ``tokenizers`` file).
 
@@ -91,11 +83,15 @@ class ByteBpe:
         by_length = sorted(special, key=len, reverse=True)
         self.special_at = re.compile("(" + "|".join(map(re.escape, by_length)) + ")") if special else None
         self.words, self.wide_words = word_pattern(0xFFFF), word_pattern()
-        self.ids_of = _Remembered(self._merged, CACHED_WORDS)
-        self.after_space = _Remembered(self._after_space, CACHED_WORDS)
-
-    def _merged(self, word: str) -> bytes:
-        symbols = [self.first[b] for b in word.encode()]
+        keys = sorted(self.merges)
+        self.pairs = np.array([*keys, -1])
+        self.pair_ranks = np.array([*map(self.merges.get, keys), _NONE])
+        self.first_of, self.merged_of = np.array(self.first), np.array(self.merged)
+        self.byte_ranks = self._ranks(self.first_of[:, None], self.first_of[None, :])
+        self.ids_of, self.remembered = dict(self.special), 0
+
+    def _merged_alone(self, word: bytes) -> bytes:
+        symbols = [self.first[b] for b in word]
         n, find, merged = len(symbols), self.merges.get, self.merged
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         # ranks[i]: merge rank of the pair that starts at i now, or None.
@@ -124,37 +120,73 @@ class ByteBpe:
                 rank = ranks[h] = find(symbols[h] << 32 | new)
                 if rank is not None:
                     heappush(queue, rank << 32 | h)
-        left = [s for s in symbols if s != _NONE]
-        return _PACK[len(left)](*left) if len(left) < len(_PACK) else np.array(left, "<u4").tobytes()
-
-    def _after_space(self, chunk: str) -> bytes:
-        first, *more = self._cut(" " + chunk)
-        if more:
-            return self.after_space[first[1:]] + b"".join(map(self.ids_of.__getitem__, more))
-        return self._merged(first)
-
-    def _cut(self, text: str) -> list[str]:
-        return (self.words if max(text) < "\U00010000" else self.wide_words).findall(text)
-
-    def _split(self, text: str) -> bytes:
-        return b"".join(map(self.ids_of.__getitem__, self._cut(text))) if text else b""
+        return np.array([s for s in symbols if s != _NONE], "<u4").tobytes()
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs[:-1], pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NONE)
+
+    def _merged_together(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word. Every turn merges one pair in each word that still has one."""
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        first = starts = ends - sizes
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols = self.first_of[data]
+        left = np.ones(len(symbols), bool)
+        # Of the symbols of open words: their place, and the rank of the pair that starts there.
+        place, ranks = np.arange(len(symbols)), np.append(self.byte_ranks[data[:-1], data[1:]], _NONE)
+        ranks[ends - 1] = _NONE
+        while len(place):
+            best = np.minimum.reduceat(ranks << 31 | np.arange(len(place)), starts)
+            more = best >> 31 < _NONE
+            i, rank = best[more] & 0x7FFFFFFF, best[more] >> 31
+            symbols[place[i]] = self.merged_of[rank]
+            left[place[i + 1]] = False
+            keep = np.repeat(more, sizes)
+            keep[i + 1] = False
+            place, ranks, i = place[keep], ranks[keep], i - starts[more]
+            sizes = sizes[more] - 1
+            ends = np.cumsum(sizes)
+            starts = ends - sizes
+            i += starts
+            ranks[i] = _NONE
+            for j in (i[i > starts] - 1, i[i + 1 < ends]):
+                ranks[j] = self._ranks(symbols[place[j]], symbols[place[j + 1]])
+        packed = symbols[left].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.add.reduceat(left, first, dtype=np.int64))).tolist()
+        return (packed[a:b] for a, b in zip([0, *ends], ends))
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        coded = [w.encode() for w in words]
+        short = [(w, c) for w, c in zip(words, coded) if len(c) <= SHORT_WORD]
+        for some in batched(short, SIDE_BY_SIDE):
+            self.ids_of.update(zip((w for w, _ in some), self._merged_together([c for _, c in some])))
+        self.ids_of.update((w, self._merged_alone(c)) for w, c in zip(words, coded) if len(c) > SHORT_WORD)
+        self.remembered += sum(map(len, words)) + ENTRY * len(words)
+
+    def _cut(self, text: str | None) -> list[str]:
+        """Words and special tokens of a text."""
+        if not text:
+            return []
+        words = self.wide_words if _WIDE.search(text) else self.words
+        if self.special_at is None or not self.special_at.search(text):
+            return words.findall(text)
+        return [w for part in self.special_at.split(text) for w in ([part] if part in self.special else words.findall(part))]
 
-    def _plain(self, text: str) -> bytes:
-        # A space opens a new word unless white space stands on both its sides, so texts
-        # without that case can be cut at spaces, which is faster than the pattern.
-        if _INNER_SPACE.search(text):
-            return self._split(text)
-        head, *rest = text.split(" ")
-        return self._split(head) + b"".join(map(self.after_space.__getitem__, rest))
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Packed ids of each text; null counts as empty. Special tokens in it keep their id."""
+        if self.remembered > REMEMBERED:
+            self.ids_of, self.remembered = dict(self.special), 0
+        cut = [self._cut(t) for t in texts]
+        self._learn([w for w in set().union(*cut) if w not in self.ids_of])
+        return [b"".join(map(self.ids_of.__getitem__, words)) for words in cut]
 
     def encode(self, text: str | None) -> bytes:
-        """Packed ids of a text; null counts as empty. Special tokens in it keep their id."""
-        if not text:
-            return b""
-        if self.special_at is None or not self.special_at.search(text):
-            return self._plain(text)
-        return b"".join(self.special.get(part) or self._plain(part)
-                        for part in self.special_at.split(text) if part)
+        """Packed ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids, with a replacement character for broken UTF-8."""
@@ -162,10 +194,9 @@ class ByteBpe:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-#: Marks a list position whose symbol has been merged into its left neighbour.
-_NONE = 0xFFFFFFFF
-_PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Above all ids and ranks: no pair to merge, or a symbol that its left neighbour has taken in.
+_NONE = 0x7FFFFFFF
+_WIDE = re.compile("[\U00010000-\U0010FFFF]")
 
 
 @functools.lru_cache(maxsize=2)
@@ -195,13 +226,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(spec.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [bpe.encode(t) for t in part.column(1).to_pylist()]
+            for start in range(0, batch.num_rows, ENCODED_ROWS):
+                part = batch.slice(start, ENCODED_ROWS)
+                ids = bpe.encode_all(part.column(1).to_pylist())
                 columns = {key: part.column(0), "token_ids": pa.array(ids, pa.binary())}
                 if decode:
                     columns["decoded_text"] = pa.array(map(bpe.decode, ids), pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"`{key}` {kind}, token_ids binary" + ", decoded_text string" * decode
-    return docs.select(key, text).mapInArrow(encoded, schema)
+    return in_batches(docs.select(key, text), encoded, schema)

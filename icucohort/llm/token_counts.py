@@ -9,12 +9,14 @@ holds most of it, on a tie to the earlier one, so the counts add up to the docum
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .bpe import encoder, vocabulary
+from .bpe import ENCODED_ROWS, encoder, vocabulary
+from .storage import in_batches
 
 
 def attributed(lengths: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +58,15 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         size = np.array([len(s) for s in bpe.strings])
         for batch in batches:
             parts = []
-            for i, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
+            texts = batch.column(1).to_pylist()
+            coded = (ids for some in batched(texts, ENCODED_ROWS) for ids in bpe.encode_all(some))
+            for i, (text, ids) in enumerate(zip(texts, coded)):
+                text = text or ""
                 bounds = section_bounds(text.encode())
                 if len(bounds) < 2:
                     parts.append(np.array([[i, 0, 0, 0, 0]]))
                     continue
-                tokens, crossing = attributed(size[np.frombuffer(bpe.encode(text), "<u4")], bounds)
+                tokens, crossing = attributed(size[np.frombuffer(ids, "<u4")], bounds)
                 n = len(tokens)
                 parts.append(np.column_stack([np.full(n, i), np.arange(n), np.diff(bounds), tokens, crossing]))
             if parts:
@@ -71,4 +75,4 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *counts], names=names)
 
     rows = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
-    return rows.mapInArrow(counted, "doc_id long, section long, n_bytes long, n_tokens long, n_crossing long")
+    return in_batches(rows, counted, "doc_id long, section long, n_bytes long, n_tokens long, n_crossing long")

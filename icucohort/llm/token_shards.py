@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from .bpe import encoder, vocabulary
+from .bpe import ENCODED_ROWS, encoder, vocabulary
 from .shingles import mixed
-from .storage import stored
+from .storage import brief_shuffles, in_batches, stored
 
 ROUNDS = 6
 #: Tokens of a sequence and sequences of a shard (about 8 MB).
 SEQUENCE_TOKENS, SHARD_SEQUENCES = 1024, 4096
+#: Shards are written in so many turns, so that only a part of all sequences lies in shuffle files at once.
+TURNS = 4
 #: Ends each document, and fills the last sequence of each input part.
 END_OF_TEXT = "<|endoftext|>"
 
@@ -66,8 +68,9 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, length: int) -> DataF
                 "tokens": pa.array([t.tobytes() for t in tokens.reshape(n, length)], pa.binary())})
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                coded = b"".join(bpe.encode(t) + end for t in batch.column(0).slice(start, 1000).to_pylist() if t)
+            for start in range(0, batch.num_rows, ENCODED_ROWS):
+                texts = [t for t in batch.column(0).slice(start, ENCODED_ROWS).to_pylist() if t]
+                coded = b"".join(ids + end for ids in bpe.encode_all(texts))
                 tokens = np.concatenate([rest, np.frombuffer(coded, "<u4").astype("<u2")])
                 whole = len(tokens) // length * length
                 yield rows(tokens[:whole])
@@ -76,7 +79,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, length: int) -> DataF
             fill = np.full(length - len(rest), int.from_bytes(end, "little"), "<u2")
             yield rows(np.concatenate([rest, fill]))
 
-    return docs.select("text").mapInArrow(packed, "part int, number long, tokens binary")
+    return in_batches(docs.select("text"), packed, "part int, number long, tokens binary")
 
 
 @dataclass
@@ -137,6 +140,12 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, key: int = 0, lengt
 
         placed = sequences.join(F.broadcast(begins), "part").select(slot(F.col("begin") + F.col("number")).alias("slot"), "tokens")
         placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-        (placed.repartitionByRange(-(-count // per_shard), "shard").sortWithinPartitions("shard", "slot")
-         .select(F.col("tokens").cast("string").alias("value"), "shard").write.partitionBy("shard").text(folder))
+        shards = -(-count // per_shard)
+        each = -(-shards // TURNS)
+        with brief_shuffles(spark):
+            for first in range(0, shards, each):
+                some = placed.where(F.col("shard").between(first, first + each - 1))
+                (some.repartitionByRange(min(each, shards - first), "shard").sortWithinPartitions("shard", "slot")
+                 .select(F.col("tokens").cast("string").alias("value"), "shard")
+                 .write.mode("append").partitionBy("shard").text(folder))
     return TokenShards(folder, count, length, per_shard)

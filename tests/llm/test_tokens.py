@@ -36,6 +36,17 @@ def test_any_text_has_the_ids_of_the_library(library, own, text):
     assert own.decode(own.encode(text)) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_new_words_are_merged_side_by_side(library, own, monkeypatch):
+    """Only very long words go alone; ids are the library's for all lengths, also after a fresh start."""
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice([*"abcdeéñ東"], n)) for n in [*range(1, 40), 66, 199, 200, 201, 500]]
+    texts = [" ".join(rng.choice(words, 30)) for _ in range(20)] + [None, "", *words]
+    monkeypatch.setattr(own, "remembered", 10**12)
+    assert [ids(x) for x in own.encode_all(texts)] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(own, "_merged_alone", None)
+    assert ids(own.encode("qzxvab wqzkab")) == library.encode("qzxvab wqzkab", add_special_tokens=False).ids
+
+
 def test_documents_round_trip(odd_docs, library, tokenizer_path):
     rows = {r["doc_id"]: r for r in encode_documents(odd_docs, tokenizer_path, decode=True).collect()}
     assert len(rows) == len(ODD_TEXTS)
