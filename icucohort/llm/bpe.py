@@ -1,12 +1,13 @@
 """Byte-level BPE: encoding whole documents to token ids and decoding them again.
 
-Texts are cut into words by the vocabulary's split pattern. Each word starts as one symbol
-per byte, and the neighbouring pair with the lowest merge rank is merged first. All words
-that are new in a batch of texts go through their merges side by side, in arrays. Very long
-words go alone: a priority queue holds the rank of every pair, and entries whose pair has
+Texts are cut into words where the vocabulary's split pattern cuts them; the kinds of
+neighbouring characters tell the places, for all texts of a batch at once. Each word starts as
+one symbol per byte, and the neighbouring pair with the lowest merge rank is merged first. All
+words that are new in a batch of texts go through their merges side by side, in arrays. Very
+long words go alone: a priority queue holds the rank of every pair, and entries whose pair has
 changed since they were queued are stale and are skipped. Decoding joins the vocabulary's
 byte strings.
-Python workers keep the ids of words they have met, so most words cost one dictionary lookup.
+Python workers keep the ids of words they have met, as Arrow arrays.
 """
 
 from __future__ import annotations
@@ -16,22 +17,21 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from .storage import in_batches
 
-#: Characters that a Python worker remembers before it starts afresh, each entry counting as
-#: ``ENTRY`` more (about 40 MB).
-REMEMBERED, ENTRY = 6_000_000, 20
+#: Words that a Python worker remembers before it starts afresh (about 4 MB).
+REMEMBERED = 100_000
 #: Longest word, in bytes, that is merged side by side with others, and words in one go.
-SHORT_WORD, SIDE_BY_SIDE = 200, 20_000
+SHORT_WORD, SIDE_BY_SIDE = 200, 10_000
 #: Texts that are cut into words at once.
-ENCODED_ROWS = 250
+ENCODED_ROWS = 300
 
 
 def byte_symbols() -> dict[int, str]:
@@ -41,21 +41,62 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-@functools.cache
-def word_pattern(last: int = 0x10FFFF) -> re.Pattern:
-    """The split pattern of byte-level vocabularies for texts with code points up to
-    ``last``. Unicode classes are spelt out as ranges because the standard ``re`` module,
-    which is faster, lacks ``\\p{..}``; it is fastest without those above 0xFFFF."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, last + 1)]))
+#: Kinds of characters in the split pattern; all others are 0.
+SPACE, LETTER, NUMBER = 1, 2, 3
 
-    def ranges(kind: str) -> str:
-        return "".join(f"\\U{ord(m[0][0]):08x}-\\U{ord(m[0][-1]):08x}"
-                       for run in regex.finditer(f"{kind}+", every)
-                       for m in regex.finditer("[\\x00-\\uD7FF]+|[\\uE000-\\U0010FFFF]+", run[0]))
 
-    letter, number, space = ranges(r"\p{L}"), ranges(r"\p{N}"), ranges(r"\s")
-    return re.compile(f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+"
-                      f"| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
+@functools.cache
+def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for first, last in ((0, 0xD800), (0xE000, 0x110000)):
+        every = "".join(map(chr, range(first, last)))
+        for kind, members in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+            for run in regex.finditer(members, every):
+                kinds[first + run.start():first + run.end()] = kind
+    return kinds
+
+
+def word_starts(points: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each code point of joined texts, which begin at ``begins``.
+
+    The same words as ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``
+    finds in each text.
+    """
+    kinds = character_kinds()[points]
+    starts = np.ones(len(points), bool)
+    # A word is a run of one kind, with the blank before it if there is one.
+    starts[1:] = (kinds[1:] != kinds[:-1]) & (points[:-1] != ord(" "))
+    # The last of several spaces stands apart from them, unless the text ends there.
+    space = kinds == SPACE
+    apart = space[:-1] & ~space[1:]
+    apart[begins[1:] - 1] = False
+    starts[:-1] |= apart
+    starts[begins] = True
+    # Short forms like 's end after their letters, also within a run of letters.
+    marks = np.flatnonzero((points == ord("'")) & starts)
+    if len(marks):
+        room = np.append(begins, len(points))[np.searchsorted(begins, marks, "right")] - marks
+        one, two = (points[np.minimum(marks + n, len(points) - 1)] for n in (1, 2))
+        size = np.where(np.isin(one, [*map(ord, "stmd")]) & (room > 1), 1, 0)
+        for a, b in ("re", "ve", "ll"):
+            size[(one == ord(a)) & (two == ord(b)) & (room > 2)] = 2
+        marks, size = marks[size > 0], size[size > 0]
+        starts[marks + 1] = False
+        after = marks + size + 1
+        starts[after[after < len(points)]] = True
+    return starts
+
+
+def binaries(data: pa.Buffer | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The parts of ``data`` between neighbouring ``bounds``."""
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+
+
+def bounds_of(parts: pa.LargeBinaryArray) -> np.ndarray:
+    """Where each part starts in the array's data, and where the last one ends."""
+    return np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:parts.offset + len(parts) + 1]
 
 
 class ByteBpe:
@@ -82,13 +123,18 @@ class ByteBpe:
         self.special = {t: i.to_bytes(4, "little") for t, i in special.items()}
         by_length = sorted(special, key=len, reverse=True)
         self.special_at = re.compile("(" + "|".join(map(re.escape, by_length)) + ")") if special else None
-        self.words, self.wide_words = word_pattern(0xFFFF), word_pattern()
         keys = sorted(self.merges)
         self.pairs = np.array([*keys, -1])
         self.pair_ranks = np.array([*map(self.merges.get, keys), _NONE])
         self.first_of, self.merged_of = np.array(self.first), np.array(self.merged)
         self.byte_ranks = self._ranks(self.first_of[:, None], self.first_of[None, :])
-        self.ids_of, self.remembered = dict(self.special), 0
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start afresh with the special tokens as the only known words."""
+        self.known = pa.array([t.encode() for t in self.special], pa.large_binary())
+        self.known_ids = pa.array([*self.special.values()], pa.large_binary())
+        self.remembered = 0
 
     def _merged_alone(self, word: bytes) -> bytes:
         symbols = [self.first[b] for b in word]
@@ -127,12 +173,12 @@ class ByteBpe:
         at = np.searchsorted(self.pairs[:-1], pair)
         return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NONE)
 
-    def _merged_together(self, words: list[bytes]) -> Iterator[bytes]:
+    def _merged_together(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """Ids of each word. Every turn merges one pair in each word that still has one."""
-        sizes = np.array([len(w) for w in words])
-        ends = np.cumsum(sizes)
+        bounds = bounds_of(words)
+        data = np.frombuffer(words.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+        sizes, ends = np.diff(bounds), bounds[1:] - bounds[0]
         first = starts = ends - sizes
-        data = np.frombuffer(b"".join(words), np.uint8)
         symbols = self.first_of[data]
         left = np.ones(len(symbols), bool)
         # Of the symbols of open words: their place, and the rank of the pair that starts there.
@@ -154,35 +200,65 @@ class ByteBpe:
             ranks[i] = _NONE
             for j in (i[i > starts] - 1, i[i + 1 < ends]):
                 ranks[j] = self._ranks(symbols[place[j]], symbols[place[j + 1]])
-        packed = symbols[left].astype("<u4").tobytes()
-        ends = (4 * np.cumsum(np.add.reduceat(left, first, dtype=np.int64))).tolist()
-        return (packed[a:b] for a, b in zip([0, *ends], ends))
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words."""
-        coded = [w.encode() for w in words]
-        short = [(w, c) for w, c in zip(words, coded) if len(c) <= SHORT_WORD]
-        for some in batched(short, SIDE_BY_SIDE):
-            self.ids_of.update(zip((w for w, _ in some), self._merged_together([c for _, c in some])))
-        self.ids_of.update((w, self._merged_alone(c)) for w, c in zip(words, coded) if len(c) > SHORT_WORD)
-        self.remembered += sum(map(len, words)) + ENTRY * len(words)
-
-    def _cut(self, text: str | None) -> list[str]:
-        """Words and special tokens of a text."""
-        if not text:
-            return []
-        words = self.wide_words if _WIDE.search(text) else self.words
-        if self.special_at is None or not self.special_at.search(text):
-            return words.findall(text)
-        return [w for part in self.special_at.split(text) for w in ([part] if part in self.special else words.findall(part))]
+        ends = 4 * np.cumsum(np.add.reduceat(left, first, dtype=np.int64))
+        return binaries(symbols[left].astype("<u4"), np.append(0, ends))
+
+    def _learn(self, words: pa.LargeBinaryArray, long: int) -> None:
+        """Remember the ids of new words, of which the last ``long`` ones are merged alone."""
+        short = len(words) - long
+        coded = [self._merged_together(words.slice(i, min(SIDE_BY_SIDE, short - i))) for i in range(0, short, SIDE_BY_SIDE)]
+        alone = pa.array(map(self._merged_alone, words.slice(short).to_pylist()), pa.large_binary())
+        self.known = pa.concat_arrays([self.known, words])
+        self.known_ids = pa.concat_arrays([self.known_ids, *coded, alone])
+        self.remembered += len(words)
+
+    def _cut(self, texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """Words and special tokens of texts that are not empty, and the first one of each text."""
+        parts, firsts, whole = [], [], []
+        for text in texts:
+            firsts.append(len(parts))
+            if self.special_at is None or not self.special_at.search(text):
+                parts.append(text)
+                continue
+            for part in filter(None, self.special_at.split(text)):
+                if part in self.special:
+                    whole.append(len(parts))
+                parts.append(part)
+        joined = "".join(parts)
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        ends = np.cumsum([len(p) for p in parts])
+        begins = np.append(0, ends[:-1])
+        starts = word_starts(points, begins)
+        for i in whole:
+            starts[begins[i] + 1:ends[i]] = False
+        data = joined.encode()
+        at = np.flatnonzero(starts)
+        texts_at = np.searchsorted(at, begins[firsts])
+        if len(data) > len(points):
+            at = np.flatnonzero(np.frombuffer(data, np.int8) >= -64)[at]  # bytes that begin a character
+        return binaries(data, np.append(at, len(data))), texts_at
 
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """Packed ids of each text; null counts as empty. Special tokens in it keep their id."""
         if self.remembered > REMEMBERED:
-            self.ids_of, self.remembered = dict(self.special), 0
-        cut = [self._cut(t) for t in texts]
-        self._learn([w for w in set().union(*cut) if w not in self.ids_of])
-        return [b"".join(map(self.ids_of.__getitem__, words)) for words in cut]
+            self._forget()
+        full = [t for t in texts if t]
+        if not full:
+            return [b""] * len(texts)
+        words, firsts = self._cut(full)
+        coded = words.dictionary_encode()
+        words = coded.dictionary
+        at = pc.index_in(words, value_set=self.known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            long = np.diff(bounds_of(words))[new] > SHORT_WORD
+            new = np.concatenate([new[~long], new[long]])
+            at[new] = len(self.known) + np.arange(len(new))
+            self._learn(words.take(pa.array(new)), int(long.sum()))
+        ids = self.known_ids.take(pa.array(at)).take(coded.indices)
+        bounds = bounds_of(ids)
+        found = iter(binaries(ids.buffers()[2], np.append(bounds[firsts], bounds[-1])).to_pylist())
+        return [next(found) if t else b"" for t in texts]
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of one text."""
@@ -196,7 +272,6 @@ class ByteBpe:
 
 #: Above all ids and ranks: no pair to merge, or a symbol that its left neighbour has taken in.
 _NONE = 0x7FFFFFFF
-_WIDE = re.compile("[\U00010000-\U0010FFFF]")
 
 
 @functools.lru_cache(maxsize=2)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from .storage import brief_shuffles, in_batches, stored
 ROUNDS = 6
 #: Tokens of a sequence and sequences of a shard (about 8 MB).
 SEQUENCE_TOKENS, SHARD_SEQUENCES = 1024, 4096
+#: Sequences that a Python worker hands back at once when it reads a shard (about 1 MB).
+READ_TOGETHER = 512
 #: Shards are written in so many turns, so that only a part of all sequences lies in shuffle files at once.
 TURNS = 4
 #: Ends each document, and fills the last sequence of each input part.
@@ -78,6 +81,8 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, length: int) -> DataF
         if len(rest):
             fill = np.full(length - len(rest), int.from_bytes(end, "little"), "<u2")
             yield rows(np.concatenate([rest, fill]))
+        # The worker stays for later tasks; what Arrow keeps for reuse would stay with it.
+        pa.default_memory_pool().release_unused()
 
     return in_batches(docs.select("text"), packed, "part int, number long, tokens binary")
 
@@ -104,12 +109,13 @@ class TokenShards:
             for batch in batches:
                 for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                     data = content.as_buffer()
-                    slots = range(max(first, shard * per_shard), min(last, shard * per_shard + data.size // stride))
-                    at = [(s - shard * per_shard) * stride for s in slots]
-                    yield pa.RecordBatch.from_pydict({
-                        "slot": pa.array(slots, pa.int64()), "shard": pa.array([shard] * len(at), pa.int32()),
-                        "byte_offset": pa.array(at, pa.int64()),
-                        "tokens": pa.array([data[a:a + stride - 1].to_pybytes() for a in at], pa.binary())})
+                    wanted = range(max(first, shard * per_shard), min(last, shard * per_shard + data.size // stride))
+                    for slots in batched(wanted, READ_TOGETHER):
+                        at = [(s - shard * per_shard) * stride for s in slots]
+                        yield pa.RecordBatch.from_pydict({
+                            "slot": pa.array(slots, pa.int64()), "shard": pa.array([shard] * len(at), pa.int32()),
+                            "byte_offset": pa.array(at, pa.int64()),
+                            "tokens": pa.array([data[a:a + stride - 1].to_pybytes() for a in at], pa.binary())})
 
         schema = "slot long, shard int, byte_offset long, tokens binary"
         if first >= last:

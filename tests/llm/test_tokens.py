@@ -1,5 +1,8 @@
 """Encoding against the tokenizers library, section counts, and token shards read back."""
 
+import cProfile
+import pstats
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -47,6 +50,22 @@ def test_new_words_are_merged_side_by_side(library, own, monkeypatch):
     assert ids(own.encode("qzxvab wqzkab")) == library.encode("qzxvab wqzkab", add_special_tokens=False).ids
 
 
+def test_many_different_words_take_few_python_calls(library, own):
+    """Cutting, looking up and merging words are array operations, not calls for each word."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join("".join(w) for w in rng.choice([*"abcdefghé"], (500, 9))) for _ in range(10)]
+    profile = cProfile.Profile()
+    coded = profile.runcall(own.encode_all, texts)
+    assert [ids(x) for x in coded] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert pstats.Stats(profile).total_calls < 5000
+
+
+def test_words_end_with_their_text(library, own):
+    """Texts of one batch don't run into each other, at spaces and short forms least of all."""
+    texts = ["a '", "s", "'", "ll b", "x  ", " y", "'l", "l", "''s", "'really", "it's's", " 've", "\n'd", "  ", "\n", "🙂 ", "'m"]
+    assert [ids(x) for x in own.encode_all(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_documents_round_trip(odd_docs, library, tokenizer_path):
     rows = {r["doc_id"]: r for r in encode_documents(odd_docs, tokenizer_path, decode=True).collect()}
     assert len(rows) == len(ODD_TEXTS)
